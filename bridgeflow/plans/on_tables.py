@@ -7,10 +7,20 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bridgeflow.operators import anomalies, contrast, flows, quality
-from bridgeflow.sources import tables
+from bridgeflow import DEFAULT_ZONE
+from bridgeflow.functions.text import has_anomaly
+from bridgeflow.functions.time import local_day
+from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, quality, registry
+from bridgeflow.plans import jobs
+from bridgeflow.schemas import BRIEFING_STORE
+from bridgeflow.session import new_run_dir
+from bridgeflow.sources import stores, tables
+from bridgeflow.sources.proofs import read_proofs, write_proofs
 
 
 def _flows(spark: SparkSession, root: str, zone: str = "Asia/Tokyo") -> DataFrame:
@@ -125,3 +135,174 @@ def pair_contrast_mean(spark: SparkSession, root: str) -> DataFrame:
 def contrast_report(spark: SparkSession, root: str) -> DataFrame:
     """Stacked chain and pair contrast rows with their report position."""
     return contrast.contrast_report(_flows(spark, root))
+
+
+# Briefings ---------------------------------------------------------------------------
+
+BRIEFING_RUN_TIME = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def briefing_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
+    """Each briefing request's day and chain with the service defaults applied."""
+    return briefings.resolve_requests(tables.briefing_requests(spark, root))
+
+
+def _context(spark: SparkSession, root: str) -> DataFrame:
+    f = _flows(spark, root)
+    targets = briefings.briefing_targets(briefings.resolve_requests(tables.briefing_requests(spark, root)))
+    return briefings.briefing_context(f, anomalies.anomaly_scores(f), targets)
+
+
+def _briefings(spark: SparkSession, root: str) -> DataFrame:
+    return briefings.resolve_briefings(_context(spark, root), tables.model_responses(spark, root))
+
+
+def model_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Route and language-model payload of every requested target."""
+    return briefings.model_payloads(_context(spark, root))
+
+
+def briefing_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Route and stored evidence snapshot of every requested target."""
+    return briefings.briefing_inputs(_context(spark, root))
+
+
+def template_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Fallback briefing text of every requested target."""
+    return briefings.template_summaries(_context(spark, root))
+
+
+def briefings_resolved(spark: SparkSession, root: str) -> DataFrame:
+    """The resolved briefing of every requested target: model text or template."""
+    return _briefings(spark, root)
+
+
+def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Chat messages due for the resolved briefings."""
+    return briefings.notification_outbox(_briefings(spark, root))
+
+
+def route_flag_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Briefings whose text flag disagrees with the route the data chose."""
+    b = _briefings(spark, root).withColumn("has_anomaly", has_anomaly(F.col("summary_text")))
+    disagree = ((F.col("route") == briefings.ANOMALY) & ~F.col("has_anomaly")) | (
+        (F.col("route") == briefings.NO_ANOMALY) & F.col("has_anomaly"))
+    return b.where(disagree).select("day", "chain", "route", "has_anomaly", "fallback", "model")
+
+
+def briefings_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved briefings upserted into a store seeded from the archive; the store after."""
+    path = f"{new_run_dir(spark, 'briefings_upsert')}/briefings"
+    stores.upsert(spark, path, briefings.stored_briefings(tables.briefing_archive(spark, root)),
+                  ["day", "chain"], BRIEFING_STORE)
+    with stores.staged(spark, _briefings(spark, root), path) as done:
+        stores.upsert(spark, path, briefings.briefing_updates(done, BRIEFING_RUN_TIME),
+                      ["day", "chain"], BRIEFING_STORE)
+    return stores.read_store(spark, path, BRIEFING_STORE)
+
+
+def daily_briefing_job(spark: SparkSession, root: str) -> DataFrame:
+    """The briefing service over all requests; one status row per request."""
+    return jobs.daily_briefing_job(
+        spark, tables.briefing_requests(spark, root), _flows(spark, root),
+        tables.model_responses(spark, root), tables.briefing_archive(spark, root),
+        new_run_dir(spark, "briefing_service"), now=BRIEFING_RUN_TIME,
+    )
+
+
+# Attestations --------------------------------------------------------------------------
+
+def anomaly_text_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword anomaly flag of each stored briefing text."""
+    return attest.anomaly_text_flags(tables.briefing_archive(spark, root))
+
+
+def snapshot_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence rows recorded in each stored briefing snapshot."""
+    return attest.snapshot_row_counts(tables.briefing_archive(spark, root))
+
+
+def briefing_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Keccak-256 digest of each stored briefing text."""
+    return attest.briefing_digests(tables.briefing_archive(spark, root))
+
+
+def attestation_records(spark: SparkSession, root: str) -> DataFrame:
+    """Registry publication records of all stored briefings."""
+    return attest.attestation_records(tables.briefing_archive(spark, root))
+
+
+def attestation_job(spark: SparkSession, root: str) -> DataFrame:
+    """The attestation job over every stored day, written for the publisher in order."""
+    return jobs.attestation_job(
+        spark, tables.briefing_archive(spark, root),
+        outbox=f"{new_run_dir(spark, 'attestation')}/publish", all_days=True,
+    )
+
+
+def registry_storage_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The registry storage key of every attested day and chain."""
+    return attest.registry_storage_keys(attest.attestation_records(tables.briefing_archive(spark, root)))
+
+
+# Registry ------------------------------------------------------------------------------
+
+def decoded_publications(spark: SparkSession, root: str) -> DataFrame:
+    """Publication events of the exported logs, first per transaction, decoded."""
+    return registry.decode_publications(tables.registry_logs(spark, root))
+
+
+def proofs_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded publications written as JSON proofs and read back with the fixed schema."""
+    path = f"{new_run_dir(spark, 'proofs')}/proofs"
+    write_proofs(registry.proof_records(registry.decode_publications(tables.registry_logs(spark, root))), path)
+    return read_proofs(spark, path)
+
+
+def _state(spark: SparkSession, root: str) -> DataFrame:
+    return registry.registry_state(registry.registry_publications(tables.registry_logs(spark, root)))
+
+
+def registry_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current registry contents: the last published hash per day and chain."""
+    return _state(spark, root)
+
+
+def registry_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Published hash of every attested day and chain, zero when never published."""
+    keys = attest.attestation_records(tables.briefing_archive(spark, root)).select("day", "chain")
+    return registry.registry_lookup(keys, _state(spark, root))
+
+
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every registry publication with its version and hash changes."""
+    return registry.registry_history(registry.registry_publications(tables.registry_logs(spark, root)))
+
+
+def attestation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored briefings reconciled with the registry per day and chain."""
+    records = attest.attestation_records(tables.briefing_archive(spark, root))
+    return registry.attestation_audit(records, _state(spark, root))
+
+
+def proof_recording_job(spark: SparkSession, root: str) -> DataFrame:
+    """The proof job: decode the registry's publications, save proofs, refresh state."""
+    return jobs.proof_recording_job(spark, tables.registry_logs(spark, root), new_run_dir(spark, "proof_job"))
+
+
+# Stored tables -------------------------------------------------------------------------
+
+def address_book_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The bridge book merged insert-only into an empty stored book."""
+    return jobs.merge_book_store(spark, new_run_dir(spark, "address_book"), tables.address_book(spark, root))
+
+
+def daily_flow_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The daily flow job over every day of the data, into an empty store."""
+    transfers = tables.transfers(spark, root)
+    span = transfers.select(local_day(F.col("block_timestamp"), DEFAULT_ZONE).alias("d")).agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    return jobs.daily_flow_etl(
+        spark, transfers, tables.catalog(spark, root), tables.address_book(spark, root),
+        new_run_dir(spark, "flow_etl"), start=span.lo, end=span.hi,
+    )
