@@ -1,52 +1,13 @@
--- Stablecoin bridge legs with exact amounts: one row per distinct transfer, catalog row
--- and book triple touching either endpoint.  A building block of other statements.
+-- Stablecoin bridge legs: each stablecoin transfer row with each book triple of its chain
+-- whose address is either endpoint.  A building block of other statements.
 SELECT
-    day, chain, bridge, bridge_address, token_symbol, transaction_hash, log_index,
-    CASE
-        WHEN NOT (ok_value AND ok_decimals) THEN NULL
-        WHEN length(ltrim(ip, '0')) > 15 THEN NULL
-        ELSE CAST(ip || '.' || rpad(substr(fp, 1, 18), 18, '0') AS DECIMAL(38, 18))
-             + CASE WHEN substr(fp, 19, 1) >= '5' THEN CAST('0.000000000000000001' AS DECIMAL(38, 18))
-                    ELSE CAST(0 AS DECIMAL(38, 18)) END
-    END AS amount,
-    to_is_bridge, from_is_bridge,
-    CASE WHEN to_is_bridge THEN from_address ELSE to_address END AS counterparty
-FROM (
-    SELECT *,
-        CASE WHEN NOT (ok_value AND ok_decimals) THEN NULL
-             WHEN length(v) > d THEN substr(v, 1, CAST(length(v) - d AS INTEGER)) ELSE '0' END AS ip,
-        CASE WHEN NOT (ok_value AND ok_decimals) THEN NULL
-             WHEN length(v) > d THEN substr(v, CAST(length(v) - d + 1 AS INTEGER))
-             ELSE lpad(v, CAST(d AS INTEGER), '0') END AS fp
-    FROM (
-        SELECT
-            t.day, t.chain, b.bridge, b.bridge_address, k.token_symbol, t.transaction_hash, t.log_index,
-            t.from_address, t.to_address,
-            coalesce(regexp_full_match(t.value, '[0-9]+'), false) AS ok_value,
-            coalesce(regexp_full_match(k.decimals, '[0-9]+'), false) AS ok_decimals,
-            ltrim(t.value, '0') AS v,
-            TRY_CAST(k.decimals AS BIGINT) AS d,
-            coalesce(t.to_address = b.bridge_address, false) AS to_is_bridge,
-            coalesce(t.from_address = b.bridge_address, false) AS from_is_bridge
-        FROM (
-            SELECT DISTINCT
-                chain, transaction_hash, log_index,
-                CAST(timezone('Asia/Tokyo', block_timestamp) AS DATE) AS day,
-                lower(token_address) AS token_address,
-                lower(from_address) AS from_address,
-                lower(to_address) AS to_address,
-                value
-            FROM token_transfers
-        ) t
-        JOIN (
-            SELECT chain, lower(address) AS token_address, upper(symbol) AS token_symbol, decimals
-            FROM token_catalog
-            WHERE upper(symbol) IN ('USDT', 'USDC', 'DAI', 'TUSD', 'USDP', 'FRAX', 'USDE')
-        ) k ON k.chain = t.chain AND k.token_address = t.token_address
-        JOIN (
-            SELECT DISTINCT lower(chain) AS chain, lower(bridge) AS bridge,
-                   lower(bridge_address) AS bridge_address
-            FROM bridge_address_book
-        ) b ON b.chain = t.chain AND (t.from_address = b.bridge_address OR t.to_address = b.bridge_address)
-    ) j
-) s
+    s.day, s.chain, b.bridge, b.bridge_address, s.token_symbol, s.transaction_hash, s.log_index, s.amount,
+    coalesce(s.to_address = b.bridge_address, false) AS to_is_bridge,
+    coalesce(s.from_address = b.bridge_address, false) AS from_is_bridge,
+    CASE WHEN coalesce(s.to_address = b.bridge_address, false) THEN s.from_address ELSE s.to_address END
+        AS counterparty
+FROM ({{stable_transfers}}) s
+JOIN (
+    SELECT DISTINCT lower(chain) AS chain, lower(bridge) AS bridge, lower(bridge_address) AS bridge_address
+    FROM bridge_address_book
+) b ON b.chain = s.chain AND (s.from_address = b.bridge_address OR s.to_address = b.bridge_address)
