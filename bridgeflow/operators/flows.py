@@ -128,6 +128,7 @@ def attribute_legs(rows: DataFrame, book: DataFrame) -> DataFrame:
 
 
 def _leg_columns(legs: DataFrame) -> DataFrame:
+    """Direction flags and counterparty; the transfer key and token address are kept."""
     to_bridge = F.coalesce(F.col("to_address") == F.col("bridge_address"), F.lit(False))
     from_bridge = F.coalesce(F.col("from_address") == F.col("bridge_address"), F.lit(False))
     return legs.select(
@@ -139,17 +140,16 @@ def _leg_columns(legs: DataFrame) -> DataFrame:
     )
 
 
-def bridge_legs(transfers: DataFrame, catalog: DataFrame, book: DataFrame,
-                zone: str = DEFAULT_ZONE, start: dt.date | None = None,
-                end: dt.date | None = None, symbols=STABLE_SYMBOLS) -> DataFrame:
-    """Bridge legs of stablecoin transfers, with direction flags and counterparty.
+def legs_for_tokens(transfers: DataFrame, tokens: DataFrame, book: DataFrame,
+                    zone: str = DEFAULT_ZONE, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
+    """Bridge legs of the transfers of ``tokens`` (rows of chain, lower-cased
+    token_address, token_symbol, decimals; repeated rows each count).
 
-    Equal to attributing :func:`stable_transfers` to the book, but repeated export rows
-    are dropped after the book join, when only bridge-touching rows remain, and the
-    catalog join that may multiply rows comes after that.  Legs of one transfer differ
-    in bridge or address, so ``distinct`` removes exactly the copies.
+    Repeated export rows are dropped after the book join, when only bridge-touching
+    rows remain, and the token join that may multiply rows comes after that.  Legs of
+    one transfer differ in bridge or address, so ``distinct`` removes exactly the copies.
     """
-    tokens = stable_tokens(catalog, symbols)
     token_keys = broadcast_if_small(tokens.select("chain", "token_address").distinct())
     rows = (
         _normalised(in_day_range(transfers, start, end, zone), zone)
@@ -164,6 +164,17 @@ def bridge_legs(transfers: DataFrame, catalog: DataFrame, book: DataFrame,
     return _leg_columns(legs)
 
 
+def bridge_legs(transfers: DataFrame, catalog: DataFrame, book: DataFrame,
+                zone: str = DEFAULT_ZONE, start: dt.date | None = None,
+                end: dt.date | None = None, symbols=STABLE_SYMBOLS) -> DataFrame:
+    """Bridge legs of stablecoin transfers, with direction flags and counterparty.
+
+    Equal to attributing :func:`stable_transfers` to the book; see
+    :func:`legs_for_tokens` for the order of the steps.
+    """
+    return legs_for_tokens(transfers, stable_tokens(catalog, symbols), book, zone, start, end)
+
+
 def money_difference(a: Column, b: Column) -> Column:
     """``a - b`` as ``decimal(38,18)`` without losing the 18th place.
 

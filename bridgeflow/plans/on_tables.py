@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bridgeflow import DEFAULT_ZONE
 from bridgeflow.functions.text import has_anomaly
 from bridgeflow.functions.time import local_day
-from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, quality, registry
+from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, prices, quality, registry
 from bridgeflow.plans import jobs
 from bridgeflow.schemas import BRIEFING_STORE
 from bridgeflow.session import new_run_dir
@@ -306,3 +306,17 @@ def daily_flow_etl(spark: SparkSession, root: str) -> DataFrame:
         spark, transfers, tables.catalog(spark, root), tables.address_book(spark, root),
         new_run_dir(spark, "flow_etl"), start=span.lo, end=span.hi,
     )
+
+
+# Prices --------------------------------------------------------------------------------
+
+def asof_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each priced transfer with the latest hourly price at or before its block time."""
+    return prices.asof_prices(tables.transfers(spark, root), tables.hourly_prices(spark, root))
+
+
+def priced_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bridge flows of priced tokens valued at hourly prices."""
+    return prices.priced_flows(
+        tables.transfers(spark, root), tables.catalog(spark, root),
+        tables.address_book(spark, root), tables.hourly_prices(spark, root))
