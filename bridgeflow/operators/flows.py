@@ -22,7 +22,7 @@ from bridgeflow import DEFAULT_ZONE
 from bridgeflow.functions.amounts import token_amount
 from bridgeflow.functions.broadcast import broadcast_if_small
 from bridgeflow.functions.time import day_bounds_utc, local_midnight_utc, local_day
-from bridgeflow.schemas import FLOW_KEYS, MONEY
+from bridgeflow.schemas import FLOW_KEYS, FLOW_MEASURES, MONEY
 
 # Stablecoin symbols counted 1:1 as USD, compared with the upper-cased catalog symbol.
 STABLE_SYMBOLS = ("USDT", "USDC", "DAI", "TUSD", "USDP", "FRAX", "USDE")
@@ -258,3 +258,23 @@ def flow_drilldown(flows: DataFrame) -> DataFrame:
         level.alias("level"), "day", "chain", "bridge", "token_symbol",
         "in_usd", "out_usd", "net_usd", "tx_count", "unique_wallets",
     )
+
+
+def flows_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys an upsert inserted or changed, with net and leg count before and after.
+
+    A key is ``updated`` when any of the five measures differs (NULL equals NULL).
+    Nothing is ever deleted, so keys only in ``before`` cannot occur.
+    """
+    b = before.select(*FLOW_KEYS, *[F.col(m).alias(f"{m}_b") for m in FLOW_MEASURES])
+    joined = after.join(b, FLOW_KEYS, "left")
+    inserted = F.col("net_amount_usd_b").isNull() & F.col("tx_count_b").isNull()
+    changed = F.lit(False)
+    for m in FLOW_MEASURES:
+        changed = changed | ~F.col(m).eqNullSafe(F.col(f"{m}_b"))
+    return joined.where(inserted | changed).select(
+        *FLOW_KEYS,
+        F.when(inserted, F.lit("inserted")).otherwise(F.lit("updated")).alias("change"),
+        F.col("net_amount_usd_b").alias("net_before"), F.col("net_amount_usd").alias("net_after"),
+        F.col("tx_count_b").alias("tx_before"), F.col("tx_count").alias("tx_after"),
+    )
