@@ -18,21 +18,15 @@ from pyspark.sql import types as T
 from bridgeflow import DEFAULT_CHAIN, DEFAULT_ZONE
 from bridgeflow.functions.time import to_date, yesterday_in_zone
 from bridgeflow.operators import anomalies, attest, book, briefings, flows, quality, registry
-from bridgeflow.schemas import ADDRESS_BOOK_STORE, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF
+from bridgeflow.schemas import (
+    ADDRESS_BOOK_STORE, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE, REGISTRY_STATE,
+)
 from bridgeflow.sources import proofs as proof_files
 from bridgeflow.sources import stores
 
 FLOW_TABLES = ("flows_daily", "flows_data")
 FLOW_CLUSTER = ["chain", "bridge", "token_symbol"]
 
-QUARANTINE = T.StructType([
-    T.StructField("chain", T.StringType()),
-    T.StructField("transaction_hash", T.StringType()),
-    T.StructField("log_index", T.LongType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-])
-
 OUTBOX = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("chain", T.StringType()),
@@ -184,6 +178,6 @@ def proof_recording_job(spark: SparkSession, logs: DataFrame, store: str,
     with stores.staged(spark, fresh, proof_path) as batch:
         proof_files.write_proofs(batch, proof_path, mode="append")
     state = registry.registry_state(registry.registry_publications(logs, contract))
-    stores.upsert(spark, f"{store}/registry_state", state, ["day", "chain"], state.schema)
+    stores.upsert(spark, f"{store}/registry_state", state, ["day", "chain"], REGISTRY_STATE)
     saved = proof_files.read_proofs(spark, proof_path)
     return saved.join(decoded.select("txHash"), "txHash", "left_semi").select(*registry.PROOF_FIELDS)

@@ -149,3 +149,32 @@ EVIDENCE_COLUMNS = [
     "chain", "day", "bridge", "token_symbol", "in_usd", "out_usd", "net_usd",
     "tx_count", "unique_wallets",
 ]
+
+STORED_TRANSFERS = T.StructType(list(TOKEN_TRANSFERS.fields) + [T.StructField("day", T.DateType())])
+
+QUARANTINE = T.StructType([
+    T.StructField("chain", T.StringType()),
+    T.StructField("transaction_hash", T.StringType()),
+    T.StructField("log_index", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
+])
+
+ALERTS = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("chain", T.StringType()),
+    T.StructField("bridge", T.StringType()),
+    T.StructField("zscore_30d", T.DoubleType()),
+    T.StructField("net_usd", T.DoubleType()),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
+REGISTRY_STATE = T.StructType([
+    T.StructField("day", T.StringType()),
+    T.StructField("chain", T.StringType()),
+    T.StructField("summaryHash", T.StringType()),
+    T.StructField("publications", T.LongType()),
+    T.StructField("last_block", T.LongType()),
+])
+
+PUBLICATION = T.StructType(list(PROOF.fields) + [T.StructField("logIndex", T.LongType())])
