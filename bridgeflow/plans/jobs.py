@@ -181,3 +181,40 @@ def proof_recording_job(spark: SparkSession, logs: DataFrame, store: str,
     stores.upsert(spark, f"{store}/registry_state", state, ["day", "chain"], REGISTRY_STATE)
     saved = proof_files.read_proofs(spark, proof_path)
     return saved.join(decoded.select("txHash"), "txHash", "left_semi").select(*registry.PROOF_FIELDS)
+
+
+def end_to_end_backfill(spark: SparkSession, transfers: DataFrame, catalog: DataFrame,
+                        book_rows: DataFrame, responses: DataFrame | None, archive: DataFrame | None,
+                        logs: DataFrame, store: str, start, end, zone: str = DEFAULT_ZONE,
+                        now: dt.datetime | None = None) -> DataFrame:
+    """Flows, scores, briefings, attestations and registry reconciliation for a range.
+
+    Every local day of ``[start, end]`` and every chain with flows in the range is a
+    target.  Flows are upserted into the flow store, briefings into the briefing store;
+    each target's new briefing is hashed as it would be attested and compared with the
+    registry state decoded from ``logs``.  Returns one row per target.
+    """
+    start, end = to_date(start), to_date(end)
+    now = now or dt.datetime.now(dt.timezone.utc)
+    stored = daily_flow_etl(spark, transfers, catalog, book_rows, store, start, end, zone)
+    chains = stored.where(F.col("day").between(F.lit(start), F.lit(end))).select("chain").distinct()
+    targets = chains.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"), "chain")
+    scores = anomalies.anomaly_scores(stored)
+    context = briefings.briefing_context(stored, scores, targets)
+    resolved = briefings.resolve_briefings(context, responses)
+    run_path = f"{store}/briefing_runs/run-{uuid.uuid4().hex[:12]}"
+    resolved.write.mode("errorifexists").parquet(run_path)
+    done = spark.read.parquet(run_path)
+    path = f"{store}/briefings"
+    if archive is not None and not stores.path_exists(spark, path):
+        stores.upsert(spark, path, briefings.stored_briefings(archive), ["day", "chain"], BRIEFING_STORE)
+    stores.upsert(spark, path, briefings.briefing_updates(done, now), ["day", "chain"], BRIEFING_STORE)
+    records = attest.attestation_records(done.withColumn("created_at", F.lit(now).cast("timestamp")))
+    state = registry.registry_state(registry.registry_publications(logs))
+    audit = registry.attestation_audit(records, state).where(F.col("local_hash").isNotNull())
+    summary = done.select(F.col("day").cast("string").alias("day"), "chain", "route", "fallback", "model",
+                          F.col("rows").alias("evidence_rows"))
+    return summary.join(audit, ["day", "chain"], "left").select(
+        F.col("day").cast("date").alias("day"), "chain", "route", "fallback", "model", "evidence_rows",
+        F.col("local_hash").alias("summary_hash"), F.col("status").alias("registry_status"), "chain_hash",
+    )

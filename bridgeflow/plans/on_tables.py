@@ -320,3 +320,16 @@ def priced_flows(spark: SparkSession, root: str) -> DataFrame:
     return prices.priced_flows(
         tables.transfers(spark, root), tables.catalog(spark, root),
         tables.address_book(spark, root), tables.hourly_prices(spark, root))
+
+
+def end_to_end_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Flows through registry reconciliation for every day and chain of the data."""
+    transfers = tables.transfers(spark, root)
+    span = transfers.select(local_day(F.col("block_timestamp"), DEFAULT_ZONE).alias("d")).agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    return jobs.end_to_end_backfill(
+        spark, transfers, tables.catalog(spark, root), tables.address_book(spark, root),
+        tables.model_responses(spark, root), tables.briefing_archive(spark, root),
+        tables.registry_logs(spark, root), new_run_dir(spark, "backfill"), span.lo, span.hi,
+        now=BRIEFING_RUN_TIME,
+    )
