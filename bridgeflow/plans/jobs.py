@@ -148,15 +148,15 @@ def attestation_job(spark: SparkSession, archive: DataFrame, outbox: str | None
         start = end = to_date(day)
     elif start is None and end is None and not all_days:
         start = end = yesterday_in_zone(zone, now)
-    records = attest.publication_order(
-        attest.attestation_records(archive, to_date(start) if start else None,
-                                   to_date(end) if end else None, chain))
+    start = to_date(start) if start else None
+    end = to_date(end) if end else None
+    records = attest.publication_order(attest.attestation_records(archive, start, end, chain))
     if dry_run or outbox is None:
         return records
+    if attest.in_days(archive, start, end).limit(1).count() == 0:
+        return spark.createDataFrame([], records.schema)
     run_path = f"{outbox}/run-{uuid.uuid4().hex[:12]}"
-    with stores.staged(spark, records, run_path) as ready:
-        if ready.limit(1).count() == 0:
-            return spark.createDataFrame([], ready.schema)
+    with stores.staged(spark, records, outbox) as ready:
         ready.orderBy("seq").write.mode("errorifexists").json(run_path)
         schema = ready.schema
     return spark.read.schema(schema).json(run_path)
