@@ -98,13 +98,13 @@ def stable_transfers(transfers: DataFrame, catalog: DataFrame, zone: str = DEFAU
     export rows are exact copies, so a plain ``distinct`` of the projected columns
     removes them with a hash aggregation (no sort, map-side combined).
     """
-    tokens = stable_tokens(catalog, symbols)
-    token_keys = broadcast_if_small(tokens.select("chain", "token_address").distinct())
+    tokens = broadcast_if_small(stable_tokens(catalog, symbols))
+    token_keys = tokens.select("chain", "token_address").distinct()
     rows = (
         _normalised(in_day_range(transfers, start, end, zone), zone)
         .join(token_keys, ["chain", "token_address"], "left_semi")
         .distinct()
-        .join(broadcast_if_small(tokens), ["chain", "token_address"], "inner")
+        .join(tokens, ["chain", "token_address"], "inner")
     )
     return rows.select(
         "day", "chain", "transaction_hash", "log_index", "block_timestamp", "token_address",
@@ -150,7 +150,8 @@ def legs_for_tokens(transfers: DataFrame, tokens: DataFrame, book: DataFrame,
     rows remain, and the token join that may multiply rows comes after that.  Legs of
     one transfer differ in bridge or address, so ``distinct`` removes exactly the copies.
     """
-    token_keys = broadcast_if_small(tokens.select("chain", "token_address").distinct())
+    token_side = broadcast_if_small(tokens)
+    token_keys = token_side.select("chain", "token_address").distinct()
     rows = (
         _normalised(in_day_range(transfers, start, end, zone), zone)
         .join(token_keys, ["chain", "token_address"], "left_semi")
@@ -158,7 +159,7 @@ def legs_for_tokens(transfers: DataFrame, tokens: DataFrame, book: DataFrame,
     legs = (
         attribute_legs(rows, book)
         .distinct()
-        .join(broadcast_if_small(tokens), ["chain", "token_address"], "inner")
+        .join(token_side, ["chain", "token_address"], "inner")
         .withColumn("amount", token_amount(F.col("value"), F.col("decimals")))
     )
     return _leg_columns(legs)

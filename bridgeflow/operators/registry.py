@@ -51,6 +51,8 @@ def decode_publications(logs: DataFrame, contract: str | None = None,
     )
     staged = decode_strings(staged, "body", {"day": 0, "chain": 1, "model": 5, "uri": 6})
     body = F.col("body")
+    fields = ["contract", "txHash", "blockNumber", "day", "chain", "summaryHash", "hasAnomaly",
+              "evidenceRows", "model", "uri", "logIndex"]
     decoded = staged.select(
         "contract", "txHash", "blockNumber", "day", "chain",
         F.concat(F.lit("0x"), word(body, 2)).alias("summaryHash"),
@@ -59,10 +61,14 @@ def decode_publications(logs: DataFrame, contract: str | None = None,
         "model", "uri", "logIndex",
         (F.length(body) >= 7 * WORD).alias("long_enough"),
     )
+    # The validity test reads every decoded field.  A filter on a generator's output is
+    # not pushed below it, so the decoded row passes through ``inline`` first; otherwise
+    # the optimizer would rebuild the whole decode inside the predicate.
+    rows = decoded.select(F.inline(F.array(F.struct(*fields, "long_enough"))))
     valid = (F.col("long_enough") & F.col("day").isNotNull() & F.col("chain").isNotNull()
              & F.col("hasAnomaly").isNotNull() & F.col("evidenceRows").isNotNull()
              & F.col("model").isNotNull() & F.col("uri").isNotNull())
-    return decoded.where(F.coalesce(valid, F.lit(False))).drop("long_enough")
+    return rows.where(F.coalesce(valid, F.lit(False))).select(*fields)
 
 
 def registry_publications(logs: DataFrame, contract: str = REGISTRY_CONTRACT) -> DataFrame:

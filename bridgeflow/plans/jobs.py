@@ -21,6 +21,7 @@ from bridgeflow.operators import anomalies, attest, book, briefings, flows, qual
 from bridgeflow.schemas import (
     ADDRESS_BOOK_STORE, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE, REGISTRY_STATE,
 )
+from bridgeflow.session import cut_lineage
 from bridgeflow.sources import proofs as proof_files
 from bridgeflow.sources import stores
 
@@ -110,6 +111,7 @@ def daily_briefing_job(spark: SparkSession, requests: DataFrame, flow_rows: Data
     raises instead of reporting success.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
+    flow_rows = cut_lineage(flow_rows)
     resolved = briefings.resolve_requests(requests, zone, default_chain)
     targets = briefings.briefing_targets(resolved)
     scores = anomalies.anomaly_scores(flow_rows)
@@ -196,7 +198,7 @@ def end_to_end_backfill(spark: SparkSession, transfers: DataFrame, catalog: Data
     """
     start, end = to_date(start), to_date(end)
     now = now or dt.datetime.now(dt.timezone.utc)
-    stored = daily_flow_etl(spark, transfers, catalog, book_rows, store, start, end, zone)
+    stored = cut_lineage(daily_flow_etl(spark, transfers, catalog, book_rows, store, start, end, zone))
     chains = stored.where(F.col("day").between(F.lit(start), F.lit(end))).select("chain").distinct()
     targets = chains.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"), "chain")
     scores = anomalies.anomaly_scores(stored)

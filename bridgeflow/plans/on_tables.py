@@ -18,7 +18,7 @@ from bridgeflow.functions.time import local_day
 from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, prices, quality, registry
 from bridgeflow.plans import jobs
 from bridgeflow.schemas import BRIEFING_STORE
-from bridgeflow.session import new_run_dir
+from bridgeflow.session import cut_lineage, new_run_dir
 from bridgeflow.sources import stores, tables
 from bridgeflow.sources.proofs import read_proofs, write_proofs
 
@@ -30,6 +30,16 @@ def _flows(spark: SparkSession, root: str, zone: str = "Asia/Tokyo") -> DataFram
     )
 
 
+def _flows_once(spark: SparkSession, root: str) -> DataFrame:
+    """Daily flows computed once and checkpointed, for runs that read them several times.
+
+    Spark does not share a repeated sub-plan between branches, so without this every
+    branch (scores, evidence, contrast levels) would rescan and re-aggregate the
+    transfers; the flows themselves are small.
+    """
+    return cut_lineage(_flows(spark, root))
+
+
 def _legs(spark: SparkSession, root: str) -> DataFrame:
     return flows.bridge_legs(
         tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root)
@@ -108,7 +118,7 @@ def anomalous_bridges(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_evidence(spark: SparkSession, root: str) -> DataFrame:
     """Flagged bridges' token flows in cents, largest absolute net first, up to 200."""
-    f = _flows(spark, root)
+    f = _flows_once(spark, root)
     return anomalies.anomaly_evidence(f, anomalies.anomaly_scores(f))
 
 
@@ -119,7 +129,7 @@ def top_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def chain_contrast(spark: SparkSession, root: str) -> DataFrame:
     """Chain totals of each day against the day before and the prior seven-day mean."""
-    return contrast.chain_contrast(_flows(spark, root))
+    return contrast.chain_contrast(_flows_once(spark, root))
 
 
 def pair_contrast(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +144,7 @@ def pair_contrast_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def contrast_report(spark: SparkSession, root: str) -> DataFrame:
     """Stacked chain and pair contrast rows with their report position."""
-    return contrast.contrast_report(_flows(spark, root))
+    return contrast.contrast_report(_flows_once(spark, root))
 
 
 # Briefings ---------------------------------------------------------------------------
@@ -148,7 +158,7 @@ def briefing_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _context(spark: SparkSession, root: str) -> DataFrame:
-    f = _flows(spark, root)
+    f = _flows_once(spark, root)
     targets = briefings.briefing_targets(briefings.resolve_requests(tables.briefing_requests(spark, root)))
     return briefings.briefing_context(f, anomalies.anomaly_scores(f), targets)
 
