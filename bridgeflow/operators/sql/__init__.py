@@ -14,10 +14,19 @@ _HERE = Path(__file__).parent
 _PART = re.compile(r"\{\{(\w+)\}\}")
 
 
-def statement(name: str) -> str:
-    """The statement ``name``, with ``{{part}}`` references expanded recursively."""
+BUSINESS_ZONE = "'Asia/Tokyo'"
+
+
+def statement(name: str, zone: str | None = None) -> str:
+    """The statement ``name``, with ``{{part}}`` references expanded recursively.
+
+    ``zone`` replaces the business-day zone of the statements (Asia/Tokyo).
+    """
     text = (_HERE / f"{name}.sql").read_text()
-    return _PART.sub(lambda m: f"(\n{statement(m.group(1))}\n)", text)
+    text = _PART.sub(lambda m: f"(\n{statement(m.group(1))}\n)", text)
+    if zone is not None:
+        text = text.replace(BUSINESS_ZONE, f"'{zone}'")
+    return text
 
 
 def names() -> list[str]:
