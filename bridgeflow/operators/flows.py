@@ -279,3 +279,30 @@ def flows_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("net_amount_usd_b").alias("net_before"), F.col("net_amount_usd").alias("net_after"),
         F.col("tx_count_b").alias("tx_before"), F.col("tx_count").alias("tx_after"),
     )
+
+
+def counterparty_concentration(legs: DataFrame) -> DataFrame:
+    """How concentrated each bridge's daily inflow is on its largest sender.
+
+    Over inbound legs with a known counterparty, per day, chain and bridge: the legs,
+    the distinct senders, the sender with the largest inbound amount (ties: smallest
+    address), its amount, the bridge's inbound total and the top sender's share of it.
+    Two aggregation levels (per sender, then per bridge), both combined map-side, so a
+    bridge with millions of senders is never gathered in one task.
+    """
+    inbound = legs.where(F.col("to_is_bridge") & F.col("counterparty").isNotNull())
+    per_sender = inbound.groupBy("day", "chain", "bridge", "counterparty").agg(
+        F.sum("amount").cast(MONEY).alias("sender_in"), F.count(F.lit(1)).alias("n"))
+    order = F.struct(F.col("sender_in").isNull(), -F.col("sender_in"), F.col("counterparty"))
+    per_bridge = per_sender.groupBy("day", "chain", "bridge").agg(
+        F.sum("n").alias("inbound_legs"),
+        F.count(F.lit(1)).alias("inbound_wallets"),
+        F.min_by(F.struct("counterparty", "sender_in"), order).alias("top"),
+        F.sum("sender_in").cast(MONEY).alias("in_usd"),
+    )
+    share = F.when(F.col("in_usd") != 0, F.col("top.sender_in").cast("double") / F.col("in_usd").cast("double"))
+    return per_bridge.select(
+        "day", "chain", "bridge", "inbound_legs", "inbound_wallets",
+        F.col("top.counterparty").alias("top_counterparty"),
+        F.col("top.sender_in").alias("top_in_usd"), "in_usd", share.alias("top_share"),
+    )

@@ -343,3 +343,8 @@ def end_to_end_backfill(spark: SparkSession, root: str) -> DataFrame:
         tables.registry_logs(spark, root), new_run_dir(spark, "backfill"), span.lo, span.hi,
         now=BRIEFING_RUN_TIME,
     )
+
+
+def counterparty_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each bridge's daily stablecoin inflow that comes from its largest sender."""
+    return flows.counterparty_concentration(_legs(spark, root))

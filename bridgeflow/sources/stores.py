@@ -39,7 +39,10 @@ def assert_unique_keys(updates: DataFrame, keys: list[str]) -> None:
 def _write(df: DataFrame, path: str, partition_by: list[str] | None, cluster_by: list[str] | None,
            mode: str) -> None:
     if partition_by:
-        df = df.repartition(*partition_by)
+        # Rebalance (not repartition) on the partition columns: adaptive execution splits
+        # a partition value holding a large share of the rows over several writers and
+        # merges small ones, so no single task writes a hot day.
+        df = df.hint("rebalance", *partition_by)
         if cluster_by:
             df = df.sortWithinPartitions(*partition_by, *cluster_by)
         writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -55,7 +55,7 @@ def land_transfers(spark: SparkSession, batch: DataFrame, store: str, zone: str
         stored = stores.read_store(spark, path, STORED_TRANSFERS)
         known = stored.join(broadcast_if_small(touched), ["chain", "day"], "left_semi").select(*TRANSFER_KEY)
         new_rows = fresh.join(known, TRANSFER_KEY, "left_anti").dropDuplicates(TRANSFER_KEY)
-        (new_rows.repartition("chain", "day").write.mode("append")
+        (new_rows.hint("rebalance", "chain", "day").write.mode("append")
          .partitionBy("chain", "day").parquet(path))
         touched_rows = touched.collect()
     return spark.createDataFrame(touched_rows, "chain string, day date")
