@@ -33,10 +33,6 @@ FROM (
                 value
             FROM token_transfers
         ) t
-        JOIN (
-            SELECT chain, lower(address) AS token_address, upper(symbol) AS token_symbol, decimals
-            FROM token_catalog
-            WHERE upper(symbol) IN ('USDT', 'USDC', 'DAI', 'TUSD', 'USDP', 'FRAX', 'USDE')
-        ) k ON k.chain = t.chain AND k.token_address = t.token_address
+        JOIN ({{token_rows}}) k ON k.chain = t.chain AND k.token_address = t.token_address
     ) j
 ) s
