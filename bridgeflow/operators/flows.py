@@ -127,8 +127,8 @@ def attribute_legs(rows: DataFrame, book: DataFrame) -> DataFrame:
     return exploded.join(books, ["chain", "bridge_address"], "inner")
 
 
-def _leg_columns(legs: DataFrame) -> DataFrame:
-    """Direction flags and counterparty; the transfer key and token address are kept."""
+def _leg_columns(legs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Direction flags and counterparty, plus any ``keep`` columns of the transfer."""
     to_bridge = F.coalesce(F.col("to_address") == F.col("bridge_address"), F.lit(False))
     from_bridge = F.coalesce(F.col("from_address") == F.col("bridge_address"), F.lit(False))
     return legs.select(
@@ -137,12 +137,13 @@ def _leg_columns(legs: DataFrame) -> DataFrame:
         to_bridge.alias("to_is_bridge"),
         from_bridge.alias("from_is_bridge"),
         F.when(to_bridge, F.col("from_address")).otherwise(F.col("to_address")).alias("counterparty"),
+        *keep,
     )
 
 
 def legs_for_tokens(transfers: DataFrame, tokens: DataFrame, book: DataFrame,
                     zone: str = DEFAULT_ZONE, start: dt.date | None = None,
-                    end: dt.date | None = None) -> DataFrame:
+                    end: dt.date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bridge legs of the transfers of ``tokens`` (rows of chain, lower-cased
     token_address, token_symbol, decimals; repeated rows each count).
 
@@ -162,7 +163,7 @@ def legs_for_tokens(transfers: DataFrame, tokens: DataFrame, book: DataFrame,
         .join(token_side, ["chain", "token_address"], "inner")
         .withColumn("amount", token_amount(F.col("value"), F.col("decimals")))
     )
-    return _leg_columns(legs)
+    return _leg_columns(legs, keep)
 
 
 def bridge_legs(transfers: DataFrame, catalog: DataFrame, book: DataFrame,

@@ -2,11 +2,11 @@
 
 An as-of lookup ("the latest price at or before the block time") has no built-in
 join in Spark.  Prices are prints at the start of UTC hours, so for each priced token
-a dense grid of hours is built (from its first print to its last transfer) holding the
-latest printed hour at or before each hour; a transfer then joins the grid on its
-floor hour, an equi-join.  The grid grows with tokens × hours, not with transfers, and
-the transfer side is never gathered per token, so a token carrying a third of all
-transfers still spreads over all tasks.
+a dense grid of hours is built from the price table alone (first to last print) holding
+the latest printed hour at or before each hour; a transfer joins the grid on its floor
+hour, capped at the last print, an equi-join.  The grid grows with tokens × hours, not
+with transfers, and the transfer side is never gathered per token, so a token carrying
+a third of all transfers still spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -38,29 +38,42 @@ def price_scope(prices: DataFrame) -> DataFrame:
     return prices.select("chain", F.lower("token_address").alias("token_address")).distinct()
 
 
-def price_grid(prints: DataFrame, last_hours: DataFrame) -> DataFrame:
-    """Per token and hour from its first print to ``last_hours.last_n``: the latest
-    printed hour at or before it, and that hour's price.
+def price_grid(prints: DataFrame) -> DataFrame:
+    """Per token and hour from its first to its last print: the latest printed hour at or
+    before it, that hour's price, and the token's last printed hour (``last_n``).
 
-    The window is partitioned by token over its hours only, so its size is bounded by
-    the length of the price history, whatever the transfer volume.
+    Built from the price table alone; the window is partitioned by token over its hours,
+    so its size is bounded by the price history, whatever the transfer volume.
     """
-    span = prints.groupBy("chain", "token_address").agg(F.min("hour_n").alias("first_n")).join(
-        last_hours, ["chain", "token_address"], "inner")
+    span = prints.groupBy("chain", "token_address").agg(
+        F.min("hour_n").alias("first_n"), F.max("hour_n").alias("last_n"))
     hours = span.select(
-        "chain", "token_address",
-        F.explode(F.sequence("first_n", F.greatest("first_n", "last_n"))).alias("hour_n"))
+        "chain", "token_address", "last_n",
+        F.explode(F.sequence("first_n", "last_n")).alias("hour_n"))
     marked = hours.join(prints, ["chain", "token_address", "hour_n"], "left")
     upto = Window.partitionBy("chain", "token_address").orderBy("hour_n").rowsBetween(
         Window.unboundedPreceding, 0)
     seen = F.last(F.when(F.col("price_usd").isNotNull(), F.struct("hour_n", "price_usd")),
                   ignorenulls=True).over(upto)
-    filled = marked.withColumn("seen", seen)
-    return filled.select(
-        "chain", "token_address", "hour_n",
+    return marked.withColumn("seen", seen).select(
+        "chain", "token_address", F.col("hour_n").alias("lookup_n"), "last_n",
         F.col("seen.hour_n").alias("price_hour_n"), F.col("seen.price_usd").alias("price_usd"))
 
 
+def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``price_hour_n`` and ``price_usd`` to rows with chain, token_address, hour_n.
+
+    A row after its token's last print looks up the last printed hour (no staleness
+    limit); a row before the first print finds no grid row and gets NULLs.
+    """
+    grid = broadcast_if_small(price_grid(hourly_prints(prices)))
+    bounds = grid.select("chain", "token_address", "last_n").distinct()
+    keyed = rows.join(bounds, ["chain", "token_address"], "left").withColumn(
+        "lookup_n", F.least(F.col("hour_n"), F.col("last_n")))
+    return keyed.join(grid.drop("last_n"), ["chain", "token_address", "lookup_n"], "left").drop(
+        "lookup_n", "last_n")
+
+
 def asof_prices(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     """Each in-scope transfer with the latest hourly price at or before its block time.
 
@@ -73,9 +86,7 @@ def asof_prices(transfers: DataFrame, prices: DataFrame) -> DataFrame:
         *TRANSFER_KEY, F.lower("token_address").alias("token_address"), "block_timestamp"
     ).distinct().join(scope, ["chain", "token_address"], "left_semi").withColumn(
         "hour_n", _hour_number(F.col("block_timestamp")))
-    last_hours = rows.groupBy("chain", "token_address").agg(F.max("hour_n").alias("last_n"))
-    grid = broadcast_if_small(price_grid(hourly_prints(prices), last_hours))
-    out = rows.join(grid, ["chain", "token_address", "hour_n"], "left")
+    out = attach_prices(rows, prices)
     return out.select(
         *TRANSFER_KEY, "token_address", "block_timestamp",
         F.timestamp_seconds(F.col("price_hour_n") * SECONDS_PER_HOUR).alias("price_hour"),
@@ -85,15 +96,19 @@ def asof_prices(transfers: DataFrame, prices: DataFrame) -> DataFrame:
 
 def priced_flows(transfers: DataFrame, catalog: DataFrame, book: DataFrame, prices: DataFrame,
                  zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Daily bridge flows of priced (non-stable) tokens valued at the as-of hourly price."""
+    """Daily bridge flows of priced (non-stable) tokens valued at the as-of hourly price.
+
+    The transfers are scanned once: the legs keep their block time and token, and join
+    the price grid directly, so only bridge legs of priced tokens are looked up.
+    """
     scope = price_scope(prices)
     tokens = catalog.select(
         "chain", F.lower("address").alias("token_address"), F.col("symbol").alias("token_symbol"),
         "decimals",
     ).join(scope, ["chain", "token_address"], "left_semi")
-    legs = legs_for_tokens(transfers, tokens, book, zone)
-    priced = asof_prices(transfers, prices).select(*TRANSFER_KEY, "price_usd")
-    valued = legs.join(priced, TRANSFER_KEY, "left").withColumn(
+    legs = legs_for_tokens(transfers, tokens, book, zone, keep=("token_address", "block_timestamp")).withColumn(
+        "hour_n", _hour_number(F.col("block_timestamp")))
+    valued = attach_prices(legs, prices).withColumn(
         "value_usd", F.col("amount").cast("double") * F.col("price_usd"))
     inbound = F.when(F.col("to_is_bridge"), F.col("value_usd")).otherwise(F.lit(0.0))
     outbound = F.when(F.col("from_is_bridge"), F.col("value_usd")).otherwise(F.lit(0.0))

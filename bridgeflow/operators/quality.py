@@ -31,28 +31,32 @@ def transfer_quarantine(transfers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each failing transfer key with the reason, one row per (key, reason).
 
     Reasons: ``bad_value``, ``missing_endpoint``, ``unknown_token`` (no catalog row of the
-    chain with that address, case ignored) and ``repeated``.  Keys are grouped first,
-    with map-side combining, so the catalog check runs once per key.
+    chain with that address, case ignored) and ``repeated``.  The checks are made per
+    row (the catalog check is a broadcast probe when the catalog is small), so the
+    per-key aggregation holds only counts and boolean maxima and runs as a hash
+    aggregation with map-side combining; copies of a key are identical, so the maxima
+    are the key's own flags.
     """
-    keys = transfers.groupBy(*TRANSFER_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.any_value("value").alias("value"),
-        F.any_value("from_address").alias("from_address"),
-        F.any_value("to_address").alias("to_address"),
-        F.any_value(F.lower("token_address")).alias("token_address"),
-    )
     known = broadcast_if_small(
         catalog.select("chain", F.lower("address").alias("token_address"))
         .distinct().withColumn("known", F.lit(True))
     )
-    checked = keys.join(known, ["chain", "token_address"], "left")
+    rows = transfers.select(
+        *TRANSFER_KEY, F.lower("token_address").alias("token_address"), "value", "from_address", "to_address"
+    ).join(known, ["chain", "token_address"], "left")
+    keys = rows.groupBy(*TRANSFER_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max(_bad_value(F.col("value"))).alias("bad_value"),
+        F.max(F.col("from_address").isNull() | F.col("to_address").isNull()).alias("missing_endpoint"),
+        F.max(F.col("known").isNull()).alias("unknown_token"),
+    )
     reasons = F.array(
-        F.when(_bad_value(F.col("value")), F.lit("bad_value")),
-        F.when(F.col("from_address").isNull() | F.col("to_address").isNull(), F.lit("missing_endpoint")),
-        F.when(F.col("known").isNull(), F.lit("unknown_token")),
+        F.when(F.col("bad_value"), F.lit("bad_value")),
+        F.when(F.col("missing_endpoint"), F.lit("missing_endpoint")),
+        F.when(F.col("unknown_token"), F.lit("unknown_token")),
         F.when(F.col("n_rows") > 1, F.lit("repeated")),
     )
-    return checked.select(
+    return keys.select(
         *TRANSFER_KEY,
         F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
         "n_rows",
