@@ -19,7 +19,7 @@ KECCAK_PAD = 0x01  # original Keccak domain byte (SHA3-256 uses 0x06)
 
 
 def _round_constants() -> np.ndarray:
-    """The 24 iota constants, generated by the degree-8 LFSR of the Keccak reference."""
+    """The 24 iota constants, generated by the degree-8 LFSR of the Keccak specification."""
     state = 1
     out = []
     for _ in range(24):
