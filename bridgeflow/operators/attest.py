@@ -14,6 +14,11 @@ from bridgeflow.functions.text import has_anomaly, json_element_count
 ROW_ID = ["day", "chain", "created_at"]
 
 
+def flag_anomaly_text(df: DataFrame, column: str, name: str = "has_anomaly") -> DataFrame:
+    """``df`` with the keyword anomaly flag of its text column ``column`` added."""
+    return df.withColumn(name, has_anomaly(F.col(column)))
+
+
 def anomaly_text_flags(archive: DataFrame) -> DataFrame:
     """The keyword anomaly flag of each stored briefing text."""
     return archive.select(*ROW_ID, has_anomaly(F.col("summary_text")).alias("has_anomaly"))

@@ -60,6 +60,22 @@ def merge_book_store(spark: SparkSession, store: str, new_rows: DataFrame) -> Da
     return stores.read_store(spark, path, ADDRESS_BOOK_STORE)
 
 
+def upsert_flows(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Upsert daily flows into the flow table at ``path``.
+
+    Matched (day, chain, bridge, token_symbol) keys take the five new measures, new keys
+    are inserted, nothing is deleted; only the touched day partitions are rewritten, and
+    the files are clustered by chain, bridge and token.
+    """
+    stores.upsert(spark, path, updates, FLOW_KEYS, FLOWS_DAILY, partition_by=["day"], cluster_by=FLOW_CLUSTER)
+
+
+def upsert_briefings(spark: SparkSession, path: str, resolved: DataFrame, now: dt.datetime) -> None:
+    """Upsert resolved briefings into the briefing store keyed by (day, chain), stamped
+    with ``now``; the latest briefing replaces the stored one."""
+    stores.upsert(spark, path, briefings.briefing_updates(resolved, now), ["day", "chain"], BRIEFING_STORE)
+
+
 def daily_flow_etl(spark: SparkSession, transfers: DataFrame, catalog: DataFrame,
                    book_rows: DataFrame, store: str, start=None, end=None,
                    zone: str = DEFAULT_ZONE, chunk_days: int | None = None,
@@ -91,8 +107,7 @@ def daily_flow_etl(spark: SparkSession, transfers: DataFrame, catalog: DataFrame
         day_flows = flows.daily_flows_from_tables(transfers, catalog, merged_book, zone, lo, hi)
         with stores.staged(spark, day_flows, f"{store}/flows_batch") as batch:
             for table in FLOW_TABLES:
-                stores.upsert(spark, f"{store}/{table}", batch, FLOW_KEYS, FLOWS_DAILY,
-                              partition_by=["day"], cluster_by=FLOW_CLUSTER)
+                upsert_flows(spark, f"{store}/{table}", batch)
         if run_id is not None:
             spark.createDataFrame([(run_id, lo, hi)], RUN_LOG).write.mode("append").parquet(log_path)
     return stores.read_store(spark, f"{store}/flows_daily", FLOWS_DAILY)
@@ -124,7 +139,7 @@ def daily_briefing_job(spark: SparkSession, requests: DataFrame, flow_rows: Data
     if archive is not None and not stores.path_exists(spark, path):
         stores.upsert(spark, path, briefings.stored_briefings(archive, default_chain),
                       ["day", "chain"], BRIEFING_STORE)
-    stores.upsert(spark, path, briefings.briefing_updates(done, now), ["day", "chain"], BRIEFING_STORE)
+    upsert_briefings(spark, path, done, now)
     stores.upsert(spark, f"{store}/outbox", briefings.notification_outbox(done, send_on_fallback),
                   ["day", "chain"], OUTBOX)
     status = resolved.join(done.select("day", "chain", "fallback", "reason", "rows", "model"),
@@ -210,7 +225,7 @@ def end_to_end_backfill(spark: SparkSession, transfers: DataFrame, catalog: Data
     path = f"{store}/briefings"
     if archive is not None and not stores.path_exists(spark, path):
         stores.upsert(spark, path, briefings.stored_briefings(archive), ["day", "chain"], BRIEFING_STORE)
-    stores.upsert(spark, path, briefings.briefing_updates(done, now), ["day", "chain"], BRIEFING_STORE)
+    upsert_briefings(spark, path, done, now)
     records = attest.attestation_records(done.withColumn("created_at", F.lit(now).cast("timestamp")))
     state = registry.registry_state(registry.registry_publications(logs))
     audit = registry.attestation_audit(records, state).where(F.col("local_hash").isNotNull())

@@ -206,8 +206,7 @@ def briefings_upsert(spark: SparkSession, root: str) -> DataFrame:
     stores.upsert(spark, path, briefings.stored_briefings(tables.briefing_archive(spark, root)),
                   ["day", "chain"], BRIEFING_STORE)
     with stores.staged(spark, _briefings(spark, root), path) as done:
-        stores.upsert(spark, path, briefings.briefing_updates(done, BRIEFING_RUN_TIME),
-                      ["day", "chain"], BRIEFING_STORE)
+        jobs.upsert_briefings(spark, path, done, BRIEFING_RUN_TIME)
     return stores.read_store(spark, path, BRIEFING_STORE)
 
 
