@@ -6,9 +6,9 @@ Every micro-batch is handled in ``foreachBatch`` by keyed, idempotent writes:
 1. the batch's rows are inserted into a stored, deduplicated transfer table,
    partitioned by chain and local day, skipping keys already stored (so a repeated
    row counts once whenever its copy arrives, and a replayed batch changes nothing);
-2. the local days the batch touched are recomputed from the stored rows of those days
-   and upserted into the flow store, which absorbs late rows: a row arriving ten days
-   late simply restates its own day.
+2. the local days the batch touched are recomputed from all stored rows of those days
+   and replace those day partitions of the flow store, which absorbs late rows: a row
+   arriving ten days late simply restates its own day.
 
 Exact distinct counterparty counts are not supported by streaming aggregations, and the
 state that matters (rows seen so far) is large, so it lives in the stored table instead
@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgeflow import DEFAULT_ZONE
-from bridgeflow.functions.broadcast import broadcast_if_small
 from bridgeflow.functions.time import local_day
 from bridgeflow.operators import anomalies, book as book_ops, flows, quality
 from bridgeflow.operators.flows import TRANSFER_KEY
-from bridgeflow.schemas import ALERTS, FLOW_KEYS, FLOWS_DAILY, QUARANTINE, STORED_TRANSFERS, TOKEN_TRANSFERS
+from bridgeflow.schemas import ALERTS, FLOWS_DAILY, QUARANTINE, STORED_TRANSFERS, TOKEN_TRANSFERS
 from bridgeflow.sources import stores
 
 TRANSFER_COLUMNS = [f.name for f in TOKEN_TRANSFERS.fields]
@@ -41,54 +40,70 @@ def read_transfer_stream(spark: SparkSession, landing: str, files_per_batch: int
     return reader.parquet(landing)
 
 
-def land_transfers(spark: SparkSession, batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+def land_transfers(spark: SparkSession, batch: DataFrame, store: str, zone: str = DEFAULT_ZONE) -> list:
     """Insert the batch's unseen transfer keys into ``{store}/transfers``.
 
-    Returns the (chain, day) partitions the batch touched.  Only those partitions of
-    the stored table are read to find keys already stored.
+    Returns the (chain, day) partitions the batch touched, as a list: it is bounded by
+    the chains and days one batch spans.  Only those partitions of the stored table are
+    read to find keys already stored.
     """
     path = f"{store}/transfers"
     rows = batch.select(*TRANSFER_COLUMNS).distinct().withColumn(
         "day", local_day(F.col("block_timestamp"), zone))
     with stores.staged(spark, rows, f"{store}/batch") as fresh:
-        touched = fresh.select("chain", "day").distinct()
+        touched_rows = fresh.select("chain", "day").distinct().collect()
+        if not touched_rows:
+            return []
+        touched = _partitions(spark, touched_rows)
         stored = stores.read_store(spark, path, STORED_TRANSFERS)
-        known = stored.join(broadcast_if_small(touched), ["chain", "day"], "left_semi").select(*TRANSFER_KEY)
+        known = stored.join(touched, ["chain", "day"], "left_semi").select(*TRANSFER_KEY)
         new_rows = fresh.join(known, TRANSFER_KEY, "left_anti").dropDuplicates(TRANSFER_KEY)
         (new_rows.hint("rebalance", "chain", "day").write.mode("append")
          .partitionBy("chain", "day").parquet(path))
-        touched_rows = touched.collect()
-    return spark.createDataFrame(touched_rows, "chain string, day date")
+    return touched_rows
+
+
+def _partitions(spark: SparkSession, touched_rows: list) -> DataFrame:
+    """The touched (chain, day) list as a DataFrame, broadcast when its length allows."""
+    df = spark.createDataFrame(touched_rows, "chain string, day date")
+    return F.broadcast(df) if len(touched_rows) <= 100_000 else df
 
 
 def stored_transfers(spark: SparkSession, store: str) -> DataFrame:
     return stores.read_store(spark, f"{store}/transfers", STORED_TRANSFERS)
 
 
-def restate_days(spark: SparkSession, store: str, touched: DataFrame, catalog: DataFrame,
+def restate_days(spark: SparkSession, store: str, touched_rows: list, catalog: DataFrame,
                  book: DataFrame, zone: str = DEFAULT_ZONE) -> None:
-    """Recompute the flows of the touched days from the stored rows and upsert them."""
-    parts = broadcast_if_small(touched.select("chain", "day").distinct())
-    rows = stored_transfers(spark, store).join(parts, ["chain", "day"], "left_semi").drop("day")
-    day_flows = flows.daily_flows_from_tables(rows, catalog, book, zone)
-    with stores.staged(spark, day_flows, f"{store}/flows_batch") as batch:
-        stores.upsert(spark, f"{store}/flows_daily", batch, FLOW_KEYS, FLOWS_DAILY,
-                      partition_by=["day"], cluster_by=["chain", "bridge", "token_symbol"])
+    """Recompute whole touched days from the stored rows and replace those partitions.
+
+    A day is recomputed from every stored row of it, so its new flows are complete and
+    replace the day's partition directly (dynamic partition overwrite); other days are
+    not rewritten.
+    """
+    days = sorted({r.day for r in touched_rows})
+    day_list = spark.createDataFrame([(d,) for d in days], "day date")
+    day_list = F.broadcast(day_list) if len(days) <= 100_000 else day_list
+    rows = stored_transfers(spark, store).join(day_list, "day", "left_semi").drop("day")
+    day_flows = flows.daily_flows_from_tables(rows, catalog, book, zone).select(*FLOWS_DAILY.fieldNames())
+    (day_flows.hint("rebalance", "day").sortWithinPartitions("day", "chain", "bridge", "token_symbol")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{store}/flows_daily"))
 
 
 def stored_flows(spark: SparkSession, store: str) -> DataFrame:
     return stores.read_store(spark, f"{store}/flows_daily", FLOWS_DAILY)
 
 
-def refresh_alerts(spark: SparkSession, store: str, touched: DataFrame, days: int = 30) -> None:
+def refresh_alerts(spark: SparkSession, store: str, touched_rows: list, days: int = 30) -> None:
     """Score the bridges whose baselines the touched days affect; record new alerts once.
 
     A day ``d`` feeds the scores of days ``d .. d+days``, so only flows from the earliest
     touched day minus ``days`` on are read, and only scores from that day on are kept.
     """
-    first = touched.agg(F.min("day").alias("d")).first().d
-    if first is None:
+    if not touched_rows:
         return
+    first = min(r.day for r in touched_rows)
     recent = stored_flows(spark, store).where(F.col("day") >= F.date_sub(F.lit(first), days))
     scores = anomalies.anomaly_scores(recent, days=days).where(F.col("day") >= F.lit(first))
     flagged = scores.where(F.col("is_anom_bridge")).select(*ALERT_KEY, "zscore_30d", "net_usd")
@@ -119,7 +134,7 @@ def run_flow_stream(spark: SparkSession, landing: str, catalog: DataFrame, book:
         if quarantine:
             write_quarantine(spark, store, batch, catalog)
         touched = land_transfers(spark, batch, store, zone)
-        if restate and touched.limit(1).count() > 0:
+        if restate and touched:
             restate_days(spark, store, touched, catalog, book_rows, zone)
             if alerts:
                 refresh_alerts(spark, store, touched)
