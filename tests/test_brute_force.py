@@ -150,3 +150,71 @@ def test_snapshots_hold_their_rows(spark, data_root, resolved):
         assert b.rows == len(expected)
         if not b.fallback:
             assert b.summary_text == b.summary_text.strip() and b.summary_text
+
+
+def test_response_choice_matches_python(spark, data_root, resolved):
+    root = f"{data_root}/sf0.01"
+    best = {}
+    for r in tables.model_responses(spark, root).collect():
+        text = (r.text or "").strip()
+        if not text:
+            continue
+        key = (r.day, r.chain)
+        rank = (r.received_at, r.response_id)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, text, r.model)
+    for b in resolved:
+        pick = best.get((b.day, b.chain))
+        if pick is None:
+            assert b.fallback and b.model == "template"
+            assert b.reason == ("model_failed" if b.route == "anomaly" else "no_anomaly_fallback")
+        else:
+            assert (b.fallback, b.summary_text, b.model) == (False, pick[1], pick[2])
+            assert b.reason == ("" if b.route == "anomaly" else "no_anomaly")
+
+
+def test_payloads_carry_their_rows(spark, data_root, resolved):
+    root = f"{data_root}/sf0.01"
+    routes = {(b.day, b.chain): b for b in resolved}
+    for p in on_tables.model_payloads(spark, root).collect():
+        body = json.loads(p.payload)
+        b = routes[(p.day, p.chain)]
+        assert body["date"] == str(p.day) and body["chain"] == p.chain and p.route == b.route
+        if p.route == "anomaly":
+            snapshot = json.loads(b.source_rows_json)
+            assert body["evidence"] == snapshot[:100]
+            assert 1 <= len(body["anomaly_bridges"]) <= 12
+        else:
+            assert body["contrast"] == json.loads(b.source_rows_json)
+
+
+def test_store_upsert_and_service_status(spark, data_root, resolved):
+    root = f"{data_root}/sf0.01"
+    latest = {}
+    for r in tables.briefing_archive(spark, root).collect():
+        key = (r.day, r.chain or "ethereum")
+        if key not in latest or r.created_at > latest[key].created_at:
+            latest[key] = r
+    store = {(r.day, r.chain): r for r in on_tables.briefings_upsert(spark, root).collect()}
+    keys = set(latest) | {(b.day, b.chain) for b in resolved}
+    assert set(store) == keys
+    updated = {(b.day, b.chain): b for b in resolved}
+    for key, row in store.items():
+        if key in updated:
+            b = updated[key]
+            assert (row.model, row.summary_text, row.source_rows_json, row.fallback) == (
+                b.model, b.summary_text, b.source_rows_json, b.fallback)
+        else:
+            old = latest[key]
+            assert (row.summary_text, row.created_at, row.fallback) == (old.summary_text, old.created_at, None)
+    requests = {r.request_id: r for r in on_tables.briefing_requests_resolved(spark, root).collect()}
+    status = on_tables.daily_briefing_job(spark, root).collect()
+    assert len(status) == len(requests)
+    for s in status:
+        req = requests[s.request_id]
+        assert s.ok == (req.status == "ok") and s.chain == req.chain
+        if s.ok:
+            b = updated[(req.day, req.chain)]
+            assert (s.fallback, s.reason, s.rows, s.model) == (b.fallback, b.reason, b.rows, b.model)
+        else:
+            assert s.day is None and s.fallback is None and s.model is None
