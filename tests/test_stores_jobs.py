@@ -91,3 +91,29 @@ def test_attestation_job_publishes_nothing_without_briefings(spark, data_root, s
     done = jobs.attestation_job(spark, archive, outbox=f"{scratch}/out", start="2026-03-05", end="2026-03-06")
     seqs = sorted(r.seq for r in done.collect())
     assert seqs == list(range(1, len(seqs) + 1))
+
+
+def test_backfill_rows_agree_with_their_parts(spark, data_root, scratch):
+    from bridgeflow.functions.keccak import keccak256_many
+    from bridgeflow.operators import registry
+    root = f"{data_root}/sf0.001"
+    start, end = dt.date(2026, 4, 1), dt.date(2026, 4, 10)
+    now = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    t, c, b = tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root)
+    rows = jobs.end_to_end_backfill(spark, t, c, b, tables.model_responses(spark, root),
+                                    tables.briefing_archive(spark, root), tables.registry_logs(spark, root),
+                                    f"{scratch}/store", start, end, now=now).collect()
+    chains = {r.chain for r in flows.daily_flows_from_tables(t, c, b, start=start, end=end).collect()}
+    assert {(r.day, r.chain) for r in rows} == {
+        (start + dt.timedelta(days=i), ch) for i in range((end - start).days + 1) for ch in chains}
+    stored = {(r.day, r.chain): r for r in stores.read_store(
+        spark, f"{scratch}/store/briefings", jobs.BRIEFING_STORE).collect()}
+    state = {(r.day, r.chain): r.summaryHash for r in
+             registry.registry_state(registry.registry_publications(tables.registry_logs(spark, root))).collect()}
+    for r in rows:
+        text = stored[(r.day, r.chain)].summary_text
+        assert r.summary_hash == "0x" + keccak256_many([text.encode()])[0]
+        remote = state.get((str(r.day), r.chain))
+        assert r.chain_hash == remote
+        assert r.registry_status == ("unpublished" if remote is None else
+                                     "matching" if remote == r.summary_hash else "changed")
