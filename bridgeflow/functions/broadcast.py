@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides (token lists, bridge books, target days) above this many rows are
+# Dimension sides (token lists, bridge books, target days, price grids) above this many rows (about 50 MB at 100 bytes a row) are
 # left to a shuffle join instead of being copied to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

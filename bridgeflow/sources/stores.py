@@ -77,8 +77,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     assert_unique_keys(updates, keys)
     stored = read_store(spark, path, schema)
     if partition_by:
-        touched = broadcast_if_small(updates.select(*partition_by).distinct())
-        stored = stored.join(touched, partition_by, "left_semi")
+        stored = only_partitions(stored, updates.select(*partition_by).distinct(), partition_by)
     kept = stored.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates)
     if not path_exists(spark, path):
@@ -87,6 +86,34 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     _staged_replace(spark, merged, path, schema, partition_by, cluster_by)
 
 
+# Up to this many partition values are applied as a literal filter, which prunes the
+# scan to those partitions; larger sets use a semi-join instead.
+PRUNE_LIMIT = 2_000
+
+
+def only_partitions(stored: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``stored`` in the partitions listed in ``values`` (distinct rows of
+    ``columns``).
+
+    A short list becomes a literal predicate on the partition columns, so the Parquet
+    scan reads only those partition folders; a long one becomes a (size-checked
+    broadcast) semi-join.
+    """
+    listed = values.limit(PRUNE_LIMIT + 1).collect()
+    if len(listed) > PRUNE_LIMIT:
+        return stored.join(broadcast_if_small(values), columns, "left_semi")
+    if not listed:
+        return stored.limit(0)
+    condition = None
+    for row in listed:
+        term = None
+        for c in columns:
+            part = F.col(c) == F.lit(row[c]) if row[c] is not None else F.col(c).isNull()
+            term = part if term is None else term & part
+        condition = term if condition is None else condition | term
+    return stored.where(condition)
+
+
 def insert_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
                schema: T.StructType) -> None:
     """Insert-only merge: append the rows whose key is not stored yet."""

@@ -54,9 +54,9 @@ def land_transfers(spark: SparkSession, batch: DataFrame, store: str, zone: str
         touched_rows = fresh.select("chain", "day").distinct().collect()
         if not touched_rows:
             return []
-        touched = _partitions(spark, touched_rows)
         stored = stores.read_store(spark, path, STORED_TRANSFERS)
-        known = stored.join(touched, ["chain", "day"], "left_semi").select(*TRANSFER_KEY)
+        known = stores.only_partitions(stored, _partitions(spark, touched_rows), ["chain", "day"]).select(
+            *TRANSFER_KEY)
         new_rows = fresh.join(known, TRANSFER_KEY, "left_anti").dropDuplicates(TRANSFER_KEY)
         (new_rows.hint("rebalance", "chain", "day").write.mode("append")
          .partitionBy("chain", "day").parquet(path))
@@ -83,8 +83,7 @@ def restate_days(spark: SparkSession, store: str, touched_rows: list, catalog: D
     """
     days = sorted({r.day for r in touched_rows})
     day_list = spark.createDataFrame([(d,) for d in days], "day date")
-    day_list = F.broadcast(day_list) if len(days) <= 100_000 else day_list
-    rows = stored_transfers(spark, store).join(day_list, "day", "left_semi").drop("day")
+    rows = stores.only_partitions(stored_transfers(spark, store), day_list, ["day"]).drop("day")
     day_flows = flows.daily_flows_from_tables(rows, catalog, book, zone).select(*FLOWS_DAILY.fieldNames())
     (day_flows.hint("rebalance", "day").sortWithinPartitions("day", "chain", "bridge", "token_symbol")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
