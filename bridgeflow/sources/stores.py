@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,14 +104,35 @@ def only_partitions(stored: DataFrame, values: DataFrame, columns: list[str]) ->
         return stored.join(broadcast_if_small(values), columns, "left_semi")
     if not listed:
         return stored.limit(0)
-    condition = None
-    for row in listed:
-        term = None
-        for c in columns:
-            part = F.col(c) == F.lit(row[c]) if row[c] is not None else F.col(c).isNull()
-            term = part if term is None else term & part
-        condition = term if condition is None else condition | term
-    return stored.where(condition)
+    return stored.where(_partition_predicate(listed, columns))
+
+
+def _value_test(column: str, values: list) -> Column:
+    known = sorted({v for v in values if v is not None})
+    test = F.col(column).isin(known) if known else F.lit(False)
+    return test | F.col(column).isNull() if any(v is None for v in values) else test
+
+
+def _any_of(terms: list[Column]) -> Column:
+    """OR of ``terms`` as a balanced tree, so long lists stay shallow."""
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
+def _partition_predicate(rows: list, columns: list[str]) -> Column:
+    """A predicate on the partition columns matching exactly the listed value rows."""
+    if len(columns) == 1:
+        return _value_test(columns[0], [r[columns[0]] for r in rows])
+    head, rest = columns[0], columns[1:]
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r[head], []).append(r)
+    terms = []
+    for value, group in groups.items():
+        first = F.col(head).isNull() if value is None else F.col(head) == F.lit(value)
+        terms.append(first & _partition_predicate(group, rest))
+    return _any_of(terms)
 
 
 def insert_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
