@@ -218,3 +218,39 @@ def test_store_upsert_and_service_status(spark, data_root, resolved):
             assert (s.fallback, s.reason, s.rows, s.model) == (b.fallback, b.reason, b.rows, b.model)
         else:
             assert s.day is None and s.fallback is None and s.model is None
+
+
+def test_audit_matches_python(spark, data_root):
+    from bridgeflow.operators import registry
+    root = f"{data_root}/sf0.01"
+    records = on_tables.attestation_records(spark, root).collect()
+    latest = {}
+    for r in records:
+        key = (r.day, r.chain)
+        if key not in latest or r.created_at > latest[key].created_at:
+            latest[key] = r
+    state = {(r.day, r.chain): r.summaryHash for r in on_tables.registry_state(spark, root).collect()}
+    want = {}
+    for key in set(latest) | set(state):
+        local = latest[key].summaryHash if key in latest else None
+        remote = state.get(key)
+        status = ("unknown" if local is None else "unpublished" if remote is None
+                  else "matching" if local.lower() == remote.lower() else "changed")
+        want[key] = (status, local, remote)
+    got = {(r.day, r.chain): (r.status, r.local_hash, r.chain_hash)
+           for r in on_tables.attestation_audit(spark, root).collect()}
+    assert got == want
+    assert {s for s, _, _ in got.values()} <= {"matching", "changed", "unpublished", "unknown"}
+
+
+def test_snapshot_cut_keeps_row_count(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.01"
+    full = {(r.day, r.chain): r for r in on_tables.briefing_inputs(spark, root).collect()}
+    monkeypatch.setattr(briefings, "SNAPSHOT_CHARS", 50)
+    cut = on_tables.briefing_inputs(spark, root).collect()
+    for r in cut:
+        whole = full[(r.day, r.chain)]
+        assert r.snapshot_json == whole.snapshot_json[:50] and r.snapshot_rows == whole.snapshot_rows
+        if len(whole.snapshot_json) > 50:
+            with pytest.raises(ValueError):
+                json.loads(r.snapshot_json)
