@@ -86,7 +86,7 @@ def test_digests_match_scalar_keccak(spark, data_root, archive_rows):
     got = {(r.day, r.chain, r.created_at): r.summary_hash
            for r in on_tables.briefing_digests(spark, f"{data_root}/sf0.01").collect()}
     want = {(r.day, r.chain, r.created_at): _scalar_keccak256((r.summary_text or "").encode())
-            for r in archive_rows[:120]}
+            for r in archive_rows}
     assert all(got[k] == v for k, v in want.items())
     assert len(got) == len(archive_rows)
 
@@ -106,7 +106,7 @@ def test_storage_keys_match_python(spark, data_root, archive_rows):
            for r in on_tables.registry_storage_keys(spark, f"{data_root}/sf0.01").collect()}
     keys = {(str(r.day), r.chain or "ethereum") for r in archive_rows}
     assert set(got) == keys
-    for day, chain in sorted(keys)[:40]:
+    for day, chain in sorted(keys):
         text = f"{day}|{chain}"
         assert got[(day, chain)] == (text, _scalar_keccak256(text.encode()))
 
