@@ -9,7 +9,6 @@ publications, so a republished key takes its later hash whichever batch brings i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bridgeflow.functions.broadcast import broadcast_if_small
 from bridgeflow.operators import registry

@@ -2,7 +2,6 @@ import datetime as dt
 import hashlib
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from bridgeflow.functions.keccak import keccak256_many

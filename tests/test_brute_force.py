@@ -3,9 +3,8 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from bridgeflow.operators import anomalies, attest, briefings, contrast
+from bridgeflow.operators import anomalies, briefings, contrast
 from bridgeflow.plans import on_tables
 from bridgeflow.sources import tables
 
@@ -221,7 +220,6 @@ def test_store_upsert_and_service_status(spark, data_root, resolved):
 
 
 def test_audit_matches_python(spark, data_root):
-    from bridgeflow.operators import registry
     root = f"{data_root}/sf0.01"
     records = on_tables.attestation_records(spark, root).collect()
     latest = {}
