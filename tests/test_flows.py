@@ -125,8 +125,20 @@ def test_plan_pushes_filters_and_avoids_nested_loops(spark, data_root):
     df = flows.daily_flows_from_tables(
         tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root),
         start=dt.date(2026, 3, 1), end=dt.date(2026, 3, 3))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    df.write.format("noop").mode("overwrite").save()
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "PushedFilters: [IsNotNull(block_timestamp), GreaterThanOrEqual(block_timestamp" in plan.replace("\n", " ") or "GreaterThanOrEqual(block_timestamp" in plan
+    assert "SortAggregate" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "token_transfers" in line]
+    assert len(scans) == 1
+    pushed = scans[0].split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(block_timestamp" in pushed and "LessThan(block_timestamp" in pushed
+    read = scans[0].split("ReadSchema: ", 1)[1]
+    assert "ingested_at" not in read and "block_number" not in read
