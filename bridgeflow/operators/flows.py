@@ -184,7 +184,10 @@ def money_difference(a: Column, b: Column) -> Column:
     both sides are narrowed to ``decimal(37,18)`` first when they fit.
     """
     fits = (F.abs(a) < F.lit(_NARROW_LIMIT)) & (F.abs(b) < F.lit(_NARROW_LIMIT))
-    return F.when(fits, a.cast(_NARROW) - b.cast(_NARROW)).otherwise(a - b).cast(MONEY)
+    # Each branch is cast on its own: a CASE over decimal(38,18) and decimal(38,17)
+    # would take the common type decimal(38,17) and drop the 18th place everywhere.
+    exact = (a.cast(_NARROW) - b.cast(_NARROW)).cast(MONEY)
+    return F.when(fits, exact).otherwise((a - b).cast(MONEY))
 
 
 def daily_flows(legs: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], exact_decimals:
     if exact_decimals:
         da = sorted(tuple(str(x) for x in r) for r in actual)
         de = sorted(tuple(str(x) for x in r) for r in expected)
-        assert da == de
+        diff = [(x, y) for x, y in zip(da, de) if x != y]
+        assert not diff, f"first exact difference:\n got  {diff[0][0]}\n want {diff[0][1]}"
 
 
 def spark_rows(df) -> list[tuple]:

@@ -142,3 +142,11 @@ def test_plan_pushes_filters_and_avoids_nested_loops(spark, data_root):
     assert "GreaterThanOrEqual(block_timestamp" in pushed and "LessThan(block_timestamp" in pushed
     read = scans[0].split("ReadSchema: ", 1)[1]
     assert "ingested_at" not in read and "block_number" not in read
+
+
+def test_net_keeps_the_eighteenth_place(spark):
+    from bridgeflow.operators.flows import money_difference
+    df = spark.createDataFrame([(D("0.000979960572098840"), D("0.000000000000838276"))],
+                               "a decimal(38,18), b decimal(38,18)")
+    got = df.select(money_difference(F.col("a"), F.col("b")).alias("n")).first().n
+    assert got == D("0.000979960571260564")

@@ -4,7 +4,7 @@ import datetime as dt
 import decimal
 import random
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -81,3 +81,74 @@ def test_partition_filter_handles_long_lists(spark, scratch):
         values = spark.createDataFrame(pick, "chain string, day date")
         got = stores.only_partitions(stored, values, ["chain", "day"]).select("chain", "day").collect()
         assert sorted((r.chain, r.day) for r in got) == sorted(pick)
+
+
+# Made-up addresses for generated rows: two book addresses of one bridge, one of another
+# (listed under two bridges), and wallets.
+_BOOK = ["0x" + "a1" * 20, "0x" + "a2" * 20, "0x" + "b1" * 20]
+_WALLETS = ["0x" + "c%d" % i * 20 for i in range(1, 4)]
+_TOKENS = ["0x" + "d1" * 20, "0x" + "d2" * 20, "0x" + "d3" * 20]
+_VALUES = st.one_of(st.integers(0, 10**30).map(str), st.sampled_from(["", " 7", "-5", "1e3", "0x10", "9" * 78]),
+                    st.none())
+
+
+def _case(s: str, upper: bool) -> str:
+    return "0x" + s[2:].upper() if upper else s
+
+
+@settings(max_examples=3, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(st.tuples(st.sampled_from(_BOOK + _WALLETS + [None]), st.sampled_from(_BOOK + _WALLETS),
+                          st.sampled_from(_TOKENS), _VALUES, st.integers(0, 3 * 86400 - 1), st.booleans(),
+                          st.booleans()), min_size=1, max_size=60))
+def test_flows_equal_the_statement_on_generated_rows(spark, tmp_path_factory, rows):
+    from bridgeflow.operators.sql import statement
+    from bridgeflow.plans import on_tables
+    from support import assert_same_rows, duck_rows, spark_rows
+
+    root = str(tmp_path_factory.mktemp("generated"))
+    # Write UTC-adjusted microsecond timestamps, the type of the real tables (Spark's
+    # default INT96 would be read by DuckDB as zone-less local times).
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    try:
+        _write_generated(spark, root, rows)
+    finally:
+        spark.conf.set("spark.sql.parquet.outputTimestampType", before)
+    con = duckdb_views(root)
+    cols, want = duck_rows(con, statement("daily_flows"))
+    got = on_tables.daily_flows(spark, root)
+    assert got.columns == cols
+    assert_same_rows(spark_rows(got), want, exact_decimals=True)
+
+
+def _write_generated(spark, root, rows):
+    from bridgeflow.schemas import BRIDGE_ADDRESS_BOOK, TOKEN_CATALOG, TOKEN_TRANSFERS
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    data = []
+    for i, (src, dst, tok, value, sec, upper, repeat) in enumerate(rows):
+        ts = t0 + dt.timedelta(seconds=sec)
+        row = (f"0x{i:064x}", i, i, ts, "ethereum", _case(tok, upper), src and _case(src, not upper),
+               _case(dst, upper), value, ts)
+        data.append(row)
+        if repeat:
+            data.append(row)
+    spark.createDataFrame(data, TOKEN_TRANSFERS).write.parquet(f"{root}/token_transfers.parquet")
+    catalog = [(_TOKENS[0], "ethereum", "USDC", "USD Coin", "6", None, None),
+               (_TOKENS[1].upper().replace("0X", "0x"), "ethereum", "dai", "Dai", "18", None, None),
+               (_TOKENS[1], "ethereum", "DAI", "Dai again", "18", None, None),
+               (_TOKENS[2], "ethereum", "WETH", "Wrapped", "18", None, None)]
+    spark.createDataFrame(catalog, TOKEN_CATALOG).write.parquet(f"{root}/token_catalog.parquet")
+    book = [("ethereum", "alpha", _BOOK[0], "seed", t0), ("Ethereum", "ALPHA", _BOOK[1].upper().replace("0X", "0x"),
+                                                          None, t0),
+            ("ethereum", "beta", _BOOK[2], None, t0), ("ethereum", "gamma", _BOOK[2], "shared", t0)]
+    spark.createDataFrame(book, BRIDGE_ADDRESS_BOOK).write.parquet(f"{root}/bridge_address_book.parquet")
+
+
+def duckdb_views(root):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("token_transfers", "token_catalog", "bridge_address_book"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
