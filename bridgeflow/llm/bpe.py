@@ -20,14 +20,25 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
+CACHED_PAIRS = 300_000
+SLICE = 512
 _END = "\x00"
 
 
+def byte_characters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte: itself where Latin-1
+    has a visible one, else the next free character from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b if b in visible else next(free)) for b in range(256)]
+
+
 class WordEncoder(dict):
     """Ids (as bytes) of text between white space; what was encoded lately is kept.
 
@@ -38,25 +49,26 @@ class WordEncoder(dict):
         super().__init__()
         spec, self.library = json.loads(definition), Tokenizer.from_str(definition)
         model, mark = spec["model"], spec["model"]["end_of_word_suffix"]
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(not t["special"] or t["normalized"] for t in spec["added_tokens"]) or not mark:
             raise ValueError("the vocabulary needs an end-of-word mark and plain special tokens")
-        self.special = special
-        self.ids = model["vocab"]
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.characters = byte_characters()
         # How each token came about: the merge's rank and its two parts.
-        self.made, self.merges = {}, {}
+        ids, self.made, self.merges, self.pairs = model["vocab"], {}, {}, {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            a, b = self.ids[left], self.ids[right]
-            self.merges[a, b] = rank
-            self.made.setdefault(self.ids[left + right], (rank, a, b))
-        self.endings = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            if token not in special:
-                word_end = token.endswith(mark)
-                plain = token.removesuffix(mark) + _END * word_end
-                self.endings.add_word(plain, (i, len(plain) - word_end))
+            self.merges[ids[left], ids[right]] = rank
+            self.made.setdefault(ids[left + right], (rank, ids[left], ids[right]))
+        self.endings, self.sizes = ahocorasick.Automaton(), {}
+        for token, i in ids.items():
+            if token not in self.special:
+                plain = token.removesuffix(mark)
+                self.sizes[i] = len(plain)
+                self.endings.add_word(plain + _END * token.endswith(mark), i)
         self.endings.make_automaton()
+        # Special tokens as a text may hold them, to be cut out before anything else.
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether ``a`` then ``b`` is the encoding of their joined text.
@@ -78,29 +90,49 @@ class WordEncoder(dict):
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given in the vocabulary's byte characters."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
-        for at, (i, size) in self.endings.iter(word + _END):
-            end = min(at + 1, len(word))
-            if at + 1 == len(word) or last[end]:  # the last character counts with its end mark only
+        n, sizes, pairs = len(word), self.sizes, self.pairs
+        last = [-1] * (n + 1)
+        for at, i in self.endings.iter(word + _END):
+            end = at + 1 if at < n else n
+            if last[end] >= 0 or at == n - 1:  # the last character counts with its end mark only
                 continue
-            before = last[end - size]
-            if end == size or before and self.compatible(before[0], i):
-                last[end] = i, size
-        ids, end = [], len(word)
+            start = end - sizes[i]
+            if start:
+                before = last[start]
+                fits = pairs.get((before, i))
+                if fits is None:
+                    if len(pairs) >= CACHED_PAIRS:
+                        pairs.clear()
+                    fits = pairs[before, i] = self.compatible(before, i)
+                if not fits:
+                    continue
+            last[end] = i
+        ids, end = [], n
         while end:
-            i, size = last[end]
-            ids.append(i)
-            end -= size
+            ids.append(last[end])
+            end -= sizes[last[end]]
         return ids[::-1]
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        at = min((p, s) for s in (*self.special, "") if (p := chunk.find(s) if s else len(chunk)) >= 0)
-        words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(chunk[: at[0]]))
-        ids = [i for word, _ in words for i in self.encode_word(word)]
-        return ids + [self.special[at[1]], *self.encode_chunk(chunk[at[0] + len(at[1]) :])] if at[1] else ids
+    def encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isprintable() and max(chunk) < "\u0100" and "<" not in chunk:
+            # Latin letters and signs: normalising only changes their case.
+            words = self.pieces(chunk.lower())
+            if words != [chunk]:
+                return b"".join([self[w.encode()] for w in words])
+            if not chunk.isascii():
+                words = ["".join(map(self.characters.__getitem__, chunk.encode()))]
+            return np.array(self.encode_word(words[0]), "<u4").tobytes()
+        ids = []
+        for part in self.cut(chunk):
+            if part in self.special:
+                ids.append(self.special[part])
+            else:
+                words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                ids += [i for word, _ in words for i in self.encode_word(word)]
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = np.array(self.encode_chunk(chunk.decode()), "<u4").tobytes()
+        ids = self.encode_chunk(chunk.decode())
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(chunk) <= 64:
@@ -111,15 +143,27 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+class TokenTexts(list):
+    """Each id's token, as text."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        super().__init__(tokens.get(i, "") for i in range(max(tokens) + 1))
+
+    def decode(self, ids: bytes) -> str:
+        return " ".join(map(self.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+_LOADED: dict[tuple, object] = {}
 
 
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder a process for each vocabulary, kept between tasks."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(definition)
-    return _ENCODERS[key]
+def _loaded(kind: type, definition: str):
+    """One encoder and decoder a process for each vocabulary, kept between tasks."""
+    key = kind, hashlib.sha256(definition.encode()).digest()
+    if key not in _LOADED:
+        _LOADED[key] = kind(definition)
+    return _LOADED[key]
 
 
 def read_vocabulary(path: str) -> str:
@@ -127,45 +171,37 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """Ids of ``text`` (binary); NULL and empty texts have none.
+def _sliced(column: pa.Array, convert, kind: pa.DataType) -> pa.Array:
+    """``convert`` applied to each value, with few Python objects at a time."""
+    parts = [pa.array([convert(x or b"") for x in column[at : at + SLICE].cast(pa.binary()).to_pylist()], kind)
+             for at in range(0, len(column), SLICE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    ``vocabulary`` is the content of a tokenizer file; special tokens written out in a text
-    get their own ids, as the file's library does.
-    """
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.arrow_udf("binary")
-    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
-        for texts in batches:
-            raw = texts.cast(pa.binary()).to_pylist()
-            yield pa.array([encoder.encode(x or b"") for x in raw], pa.binary())
 
-    return ids_of(text)
+def encode_and_decode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """A struct of the ids of ``text`` and the text that they decode to.
 
-
-def decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
-    """The tokens of ``ids`` joined by one space, special tokens included."""
+    ``vocabulary`` is the content of a tokenizer file.  NULL and empty texts have no ids;
+    special tokens written out in a text get their own, as the file's library does.
+    Decoding joins the tokens by one space, special tokens included.
+    """
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("string")
-    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spec = json.loads(shared.value)
-        tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        for column in batches:
-            yield pa.array([" ".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist()))
-                            for x in column.to_pylist()], pa.string())
+    @F.arrow_udf("ids binary, decoded string")
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = _loaded(WordEncoder, shared.value), _loaded(TokenTexts, shared.value)
+        for texts in batches:
+            ids = _sliced(texts, encoder.encode, pa.binary())
+            yield pa.StructArray.from_arrays([ids, _sliced(ids, tokens.decode, pa.string())], ["ids", "decoded"])
 
-    return text_of(ids)
+    return converted(text)
 
 
 def encoded_documents(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Each document's id, its token ids and the text that they decode to."""
-    spark = documents.sparkSession
-    encoded = documents.select(id_column, encode(spark, F.col(text_column), vocabulary).alias("ids"))
-    return encoded.withColumn("decoded", decode(spark, F.col("ids"), vocabulary))
+    both = encode_and_decode(documents.sparkSession, F.col(text_column), vocabulary)
+    return documents.select(F.col(id_column), both.alias("both")).select(id_column, "both.ids", "both.decoded")
 
 
 def token_streams(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeflow.llm import bpe, decontaminate, toxicity
+from bridgeflow.llm import bpe, decontaminate, jaccard_join, repeats, toxicity
 from bridgeflow.llm.tables import written
 
 
@@ -23,6 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.score(spark, F.col("text"), weights) < 0.5)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that is alike in 80 of 100 word 5-grams."""
+    groups = jaccard_join.similar_groups(docs)
+    return docs.join(groups.where("component_id < doc_id"), "doc_id", "left_anti")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages out of the texts that occur elsewhere in the documents as well."""
+    cut = repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(docs.columns)
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
     leaks = decontaminate.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -37,6 +49,8 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("substring dedup", cut_repeats),
     ("benchmark decontamination", drop_leaks),
     ("BPE encoding and decoding", to_tokens),
 ]
