@@ -214,18 +214,19 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80, id_co
     details = filled.select("doc", "n_shingles", "bitmap").dropDuplicates(["doc"])
     buckets = written(shared.join(chosen, "signature").join(details, "doc").select(
         "signature", "members", "doc", "n_shingles", "bitmap"), "buckets")
+    near = written(texts.join(buckets.select("doc").distinct(), "doc", "left_semi"), "texts")
 
     copies = filled.groupBy("digest").agg(F.min("doc").alias("b")).join(filled, "digest").select(
         F.col("doc").alias("a"), "b").where("a > b")
     first = written(_compared(buckets.withColumn("component", F.col("doc")), percent, False), "pairs")
-    links = written(_similar(first, texts, size, percent).union(copies), "links")
+    links = written(_similar(first, near, size, percent).union(copies), "links")
     found = components(links)
     known = buckets.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
     open_buckets = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     second = _compared(known.join(open_buckets, "signature", "left_semi"), percent, True)
     second = written(second.join(first, ["a", "b"], "left_anti"), "pairs")
-    more = written(_similar(second, texts, size, percent), "links")
+    more = written(_similar(second, near, size, percent), "links")
     if not more.isEmpty():
         found = components(links.union(more))
     return sketches.join(found, F.col("doc") == F.col("node"), "left").select(
