@@ -21,13 +21,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 300_000
-SLICE = 512
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 150_000
+SLICE = 256
 _END = "\x00"
 
 
@@ -171,37 +172,29 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def _sliced(column: pa.Array, convert, kind: pa.DataType) -> pa.Array:
-    """``convert`` applied to each value, with few Python objects at a time."""
-    parts = [pa.array([convert(x or b"") for x in column[at : at + SLICE].cast(pa.binary()).to_pylist()], kind)
-             for at in range(0, len(column), SLICE)]
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-
-def encode_and_decode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """A struct of the ids of ``text`` and the text that they decode to.
+def encoded_documents(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """Each document's id, its token ids (binary) and decoded, the text that they give.
 
     ``vocabulary`` is the content of a tokenizer file.  NULL and empty texts have no ids;
     special tokens written out in a text get their own, as the file's library does.
-    Decoding joins the tokens by one space, special tokens included.
+    Decoding joins the tokens by one space, special tokens included.  Every row gives one.
     """
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("ids binary, decoded string")
-    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = _loaded(WordEncoder, shared.value), _loaded(TokenTexts, shared.value)
-        for texts in batches:
-            ids = _sliced(texts, encoder.encode, pa.binary())
-            yield pa.StructArray.from_arrays([ids, _sliced(ids, tokens.decode, pa.string())], ["ids", "decoded"])
-
-    return converted(text)
-
-
-def encoded_documents(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """Each document's id, its token ids and the text that they decode to."""
-    both = encode_and_decode(documents.sparkSession, F.col(text_column), vocabulary)
-    return documents.select(F.col(id_column), both.alias("both")).select(id_column, "both.ids", "both.decoded")
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):  # small batches keep the worker small
+                part = batch.slice(at, SLICE)
+                ids = [encoder.encode(x or b"") for x in part[1].cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part[0], pa.array(ids, pa.binary()), pa.array(map(tokens.decode, ids), pa.string())],
+                    [id_column, "ids", "decoded"])
+
+    rows = documents.select(id_column, F.col(text_column).alias("_text"))
+    return rows.mapInArrow(converted, T.StructType([
+        rows.schema[0], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]))
 
 
 def token_streams(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
