@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 200_000
-CACHED_PAIRS = 150_000
+CACHED_WORDS = 500_000
+CACHED_PAIRS = 400_000
 SLICE = 256
 _END = "\x00"
 

@@ -22,7 +22,7 @@ from bridgeflow.session import new_run_dir, path_exists
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 CONTEXT_TOKENS = 2048
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 600_000
 
 
 def content_digest(text: Column, drops_space: bool) -> Column:
