@@ -12,7 +12,6 @@ a large share of all rows.  The aggregation combines map-side before it shuffles
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,8 @@ STABLE_SYMBOLS = ("USDT", "USDC", "DAI", "TUSD", "USDP", "FRAX", "USDE")
 
 TRANSFER_KEY = ["chain", "transaction_hash", "log_index"]
 
-_NARROW = T.DecimalType(37, 18)
-_NARROW_LIMIT = decimal.Decimal(10**19)
+# A leg's amount is below 10^15, so the difference of two, and sums of it, keep 18 places.
+_LEG = T.DecimalType(34, 18)
 
 
 def stable_tokens(catalog: DataFrame, symbols=STABLE_SYMBOLS) -> DataFrame:
@@ -51,7 +50,7 @@ def book_triples(book: DataFrame) -> DataFrame:
     """Distinct lower-cased (chain, bridge, bridge_address) of the book; notes ignored."""
     return book.select(
         F.lower("chain").alias("chain"),
-        F.lower("bridge").alias("bridge"),
+        F.lower(F.coalesce("bridge", F.lit("unknown"))).alias("bridge"),
         F.lower("bridge_address").alias("bridge_address"),
     ).distinct()
 
@@ -177,19 +176,6 @@ def bridge_legs(transfers: DataFrame, catalog: DataFrame, book: DataFrame,
     return legs_for_tokens(transfers, stable_tokens(catalog, symbols), book, zone, start, end)
 
 
-def money_difference(a: Column, b: Column) -> Column:
-    """``a - b`` as ``decimal(38,18)`` without losing the 18th place.
-
-    Subtracting two ``decimal(38,18)`` values makes Spark drop a fractional digit, so
-    both sides are narrowed to ``decimal(37,18)`` first when they fit.
-    """
-    fits = (F.abs(a) < F.lit(_NARROW_LIMIT)) & (F.abs(b) < F.lit(_NARROW_LIMIT))
-    # Each branch is cast on its own: a CASE over decimal(38,18) and decimal(38,17)
-    # would take the common type decimal(38,17) and drop the 18th place everywhere.
-    exact = (a.cast(_NARROW) - b.cast(_NARROW)).cast(MONEY)
-    return F.when(fits, exact).otherwise((a - b).cast(MONEY))
-
-
 def daily_flows(legs: DataFrame) -> DataFrame:
     """In, out, net, leg count and distinct counterparties per day, chain, bridge, token.
 
@@ -199,7 +185,9 @@ def daily_flows(legs: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(MONEY)
     inbound = F.when(F.col("to_is_bridge"), F.col("amount")).otherwise(zero)
     outbound = F.when(F.col("from_is_bridge"), F.col("amount")).otherwise(zero)
+    signed = F.coalesce(inbound, zero).cast(_LEG) - F.coalesce(outbound, zero).cast(_LEG)
     totals = legs.groupBy(*FLOW_KEYS).agg(
+        F.sum(signed).cast(MONEY).alias("net"),
         F.sum(inbound).cast(MONEY).alias("in_amount_usd"),
         F.sum(outbound).cast(MONEY).alias("out_amount_usd"),
         F.count(F.lit(1)).alias("tx_count"),
@@ -207,7 +195,7 @@ def daily_flows(legs: DataFrame) -> DataFrame:
     )
     return totals.select(
         *FLOW_KEYS, "in_amount_usd", "out_amount_usd",
-        money_difference(F.col("in_amount_usd"), F.col("out_amount_usd")).alias("net_amount_usd"),
+        F.when(F.col("in_amount_usd").isNotNull() & F.col("out_amount_usd").isNotNull(), F.col("net")).alias("net_amount_usd"),
         "tx_count", "unique_wallets",
     )
 

@@ -103,7 +103,7 @@ def priced_flows(transfers: DataFrame, catalog: DataFrame, book: DataFrame, pric
     """
     scope = price_scope(prices)
     tokens = catalog.select(
-        "chain", F.lower("address").alias("token_address"), F.col("symbol").alias("token_symbol"),
+        "chain", F.lower("address").alias("token_address"), F.upper("symbol").alias("token_symbol"),
         "decimals",
     ).join(scope, ["chain", "token_address"], "left_semi")
     legs = legs_for_tokens(transfers, tokens, book, zone, keep=("token_address", "block_timestamp")).withColumn(

@@ -19,11 +19,12 @@ from bridgeflow import DEFAULT_CHAIN, DEFAULT_ZONE
 from bridgeflow.functions.time import to_date, yesterday_in_zone
 from bridgeflow.operators import anomalies, attest, book, briefings, flows, quality, registry
 from bridgeflow.schemas import (
-    ADDRESS_BOOK_STORE, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE, REGISTRY_STATE,
+    ADDRESS_BOOK_STORE, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE,
 )
 from bridgeflow.session import cut_lineage
 from bridgeflow.sources import proofs as proof_files
 from bridgeflow.sources import stores
+from bridgeflow.streaming.registry import apply_log_batch
 
 FLOW_TABLES = ("flows_daily", "flows_data")
 FLOW_CLUSTER = ["chain", "bridge", "token_symbol"]
@@ -156,14 +157,15 @@ def attestation_job(spark: SparkSession, archive: DataFrame, outbox: str | None
                     now: dt.datetime | None = None, all_days: bool = False) -> DataFrame:
     """Publication records of the chosen days, numbered in publication order.
 
-    Days: ``day``, else the inclusive ``start``..``end``, else every stored day when
+    Days: ``day``, else the inclusive ``start``..``end`` when both are given, else every stored day when
     ``all_days``, else yesterday in ``zone``.
     Unless ``dry_run``, the records are written as JSON to ``outbox`` for the publisher;
     nothing is written when no briefing matches.
     """
     if day is not None:
         start = end = to_date(day)
-    elif start is None and end is None and not all_days:
+    elif (start is None or end is None) and not all_days:
+        # Publishing can't be undone, so half a range doesn't select every later or earlier day.
         start = end = yesterday_in_zone(zone, now)
     start = to_date(start) if start else None
     end = to_date(end) if end else None
@@ -184,7 +186,8 @@ def proof_recording_job(spark: SparkSession, logs: DataFrame, store: str,
     """Decode the contract's publications, save one proof per transaction, refresh state.
 
     Proofs are merged into ``{store}/proofs`` (JSON, keyed by transaction), and
-    ``{store}/registry_state`` is rebuilt from every publication of the contract.
+    ``{store}/registry_state`` is kept current from every publication stored so far, so
+    exports may come in parts, again or out of order.
     Returns the proofs of this run read back from the dataset.
     """
     decoded = registry.proof_records(registry.decode_publications(logs, contract, first_only))
@@ -194,8 +197,7 @@ def proof_recording_job(spark: SparkSession, logs: DataFrame, store: str,
     fresh = decoded.join(known.select("txHash"), "txHash", "left_anti")
     with stores.staged(spark, fresh, proof_path) as batch:
         proof_files.write_proofs(batch, proof_path, mode="append")
-    state = registry.registry_state(registry.registry_publications(logs, contract))
-    stores.upsert(spark, f"{store}/registry_state", state, ["day", "chain"], REGISTRY_STATE)
+    apply_log_batch(spark, logs, store, contract)
     saved = proof_files.read_proofs(spark, proof_path)
     return saved.join(decoded.select("txHash"), "txHash", "left_semi").select(*registry.PROOF_FIELDS)
 

@@ -4,8 +4,10 @@ Parquet has no ``MERGE``.  An upsert reads the stored rows of the partitions the
 updates touch, keeps those whose key is not updated, adds the updates, writes the
 result to a staging folder beside the table (cutting the lineage to the old files),
 and then replaces only those partitions with dynamic partition overwrite.  Untouched
-partitions are never rewritten.  One writer per table is assumed; a failed write
-raises and leaves untouched partitions as they were.
+partitions are never rewritten.  A table without partition columns is kept in a single
+partition, so it is replaced in the same way: new files take over when all are written,
+and a failed write raises and leaves the stored rows as they were.  One writer per table
+is assumed.
 """
 
 from __future__ import annotations
@@ -36,20 +38,21 @@ def assert_unique_keys(updates: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"update batch repeats key {tuple(repeated[0][k] for k in keys)}")
 
 
+#: The partition column of tables that have no other.
+_SINGLE = "_part"
+
+
 def _write(df: DataFrame, path: str, partition_by: list[str] | None, cluster_by: list[str] | None,
            mode: str) -> None:
-    if partition_by:
-        # Rebalance (not repartition) on the partition columns: adaptive execution splits
-        # a partition value holding a large share of the rows over several writers and
-        # merges small ones, so no single task writes a hot day.
-        df = df.hint("rebalance", *partition_by)
-        if cluster_by:
-            df = df.sortWithinPartitions(*partition_by, *cluster_by)
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    else:
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
-        writer = df.write.mode(mode)
+    if not partition_by:
+        df, partition_by = df.withColumn(_SINGLE, F.lit(0)), [_SINGLE]
+    # Rebalance (not repartition) on the partition columns: adaptive execution splits
+    # a partition value holding a large share of the rows over several writers and
+    # merges small ones, so no single task writes a hot day.
+    df = df.hint("rebalance", *partition_by)
+    if cluster_by:
+        df = df.sortWithinPartitions(*partition_by, *cluster_by)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -71,9 +74,14 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
 
     Matched keys take all of the update's columns, new keys are inserted and stored
     keys absent from the batch keep their values, so applying a batch twice changes
-    nothing.  A batch that repeats a key is rejected.
+    nothing.  A batch that repeats a key is rejected.  The batch is computed once.
     """
-    updates = updates.select(*schema.fieldNames())
+    with staged(spark, updates.select(*schema.fieldNames()), path) as batch:
+        _upsert(spark, path, batch, keys, schema, partition_by, cluster_by)
+
+
+def _upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], schema: T.StructType,
+            partition_by: list[str] | None, cluster_by: list[str] | None) -> None:
     assert_unique_keys(updates, keys)
     stored = read_store(spark, path, schema)
     if partition_by:
@@ -142,12 +150,12 @@ def insert_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
     stored = read_store(spark, path, schema)
     fresh = rows.join(stored.select(*keys), keys, "left_anti")
     if not path_exists(spark, path):
-        fresh.write.mode("errorifexists").parquet(path)
+        _write(fresh, path, None, None, "errorifexists")
         return
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     fresh.write.mode("errorifexists").parquet(staging)
     try:
-        spark.read.schema(schema).parquet(staging).write.mode("append").parquet(path)
+        _write(spark.read.schema(schema).parquet(staging), path, None, None, "append")
     finally:
         remove_own_folder(spark, staging)
 

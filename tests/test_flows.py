@@ -144,9 +144,11 @@ def test_plan_pushes_filters_and_avoids_nested_loops(spark, data_root):
     assert "ingested_at" not in read and "block_number" not in read
 
 
-def test_net_keeps_the_eighteenth_place(spark):
-    from bridgeflow.operators.flows import money_difference
-    df = spark.createDataFrame([(D("0.000979960572098840"), D("0.000000000000838276"))],
-                               "a decimal(38,18), b decimal(38,18)")
-    got = df.select(money_difference(F.col("a"), F.col("b")).alias("n")).first().n
-    assert got == D("0.000979960571260564")
+def test_net_keeps_the_eighteenth_place_in_any_total(spark):
+    from bridgeflow.operators.flows import daily_flows
+    legs = spark.range(20_001).select(
+        F.lit("2026-04-01").cast("date").alias("day"), F.lit("base").alias("chain"), F.lit("b").alias("bridge"),
+        F.lit("USDC").alias("token_symbol"), (F.col("id") > 0).alias("to_is_bridge"), (F.col("id") == 0).alias("from_is_bridge"),
+        F.lit(D("999999999999999.000000000000000001")).cast("decimal(38,18)").alias("amount"), F.lit("0x1").alias("counterparty"))
+    got = daily_flows(legs).first()
+    assert got.net_amount_usd == D("19998999999999980001.000000000000019999")

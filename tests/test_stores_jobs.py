@@ -117,3 +117,40 @@ def test_backfill_rows_agree_with_their_parts(spark, data_root, scratch):
         assert r.chain_hash == remote
         assert r.registry_status == ("unpublished" if remote is None else
                                      "matching" if remote == r.summary_hash else "changed")
+
+
+@pytest.mark.parametrize("partition_by", [None, ["day"]])
+def test_a_failed_write_keeps_the_stored_rows(spark, scratch, monkeypatch, partition_by):
+    path, write = f"{scratch}/flows", stores._write
+    stores.upsert(spark, path, _rows(spark, [(1, "a", 1, 1), (2, "a", 2, 2)]), FLOW_KEYS, FLOWS_DAILY, partition_by)
+    before = _read(spark, path)
+    broken = F.when(F.col("bridge") == "b", F.raise_error(F.lit("disk full"))).isNull()
+    monkeypatch.setattr(stores, "_write", lambda df, *a: write(df.where(broken), *a))
+    updates = _rows(spark, [(1, "a", 9, 9), (2, "b", 3, 3)])
+    with pytest.raises(Exception, match="disk full"):
+        stores.upsert(spark, path, updates, FLOW_KEYS, FLOWS_DAILY, partition_by)
+    assert _read(spark, path) == before
+    monkeypatch.undo()
+    stores.upsert(spark, path, updates, FLOW_KEYS, FLOWS_DAILY, partition_by)
+    assert len(_read(spark, path)) == 3
+
+
+def test_registry_state_over_several_exports(spark, data_root, scratch):
+    from bridgeflow.operators import registry
+    from bridgeflow.streaming.registry import current_state
+    logs = tables.registry_logs(spark, f"{data_root}/sf0.001")
+    middle = logs.approxQuantile("block_number", [0.5], 0)[0]
+    early, late = logs.where(F.col("block_number") <= middle), logs.where(F.col("block_number") > middle)
+    for part in (late, early, early):
+        jobs.proof_recording_job(spark, part, scratch)
+    want = registry.registry_state(registry.registry_publications(logs))
+    rows = lambda df: sorted(map(tuple, df.select(want.columns).collect()))
+    assert rows(current_state(spark, scratch)) == rows(want)
+
+
+def test_half_a_range_publishes_yesterday_only(spark, data_root):
+    archive = tables.briefing_archive(spark, f"{data_root}/sf0.001")
+    now = dt.datetime(2026, 5, 11, 3, tzinfo=UTC)
+    half = jobs.attestation_job(spark, archive, start="2026-04-01", dry_run=True, now=now)
+    want = jobs.attestation_job(spark, archive, day="2026-05-10", dry_run=True)
+    assert sorted(half.collect()) == sorted(want.collect()) != []
