@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -40,6 +41,10 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(free)) for b in range(256)]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """Ids (as bytes) of text between white space; what was encoded lately is kept.
 
@@ -115,14 +120,14 @@ class WordEncoder(dict):
         return ids[::-1]
 
     def encode_chunk(self, chunk: str) -> bytes:
-        if chunk.isprintable() and max(chunk) < "\u0100" and "<" not in chunk:
+        if chunk.isprintable() and (chunk.isascii() or max(chunk) < "\u0100") and "<" not in chunk:
             # Latin letters and signs: normalising only changes their case.
             words = self.pieces(chunk.lower())
             if words != [chunk]:
                 return b"".join([self[w.encode()] for w in words])
             if not chunk.isascii():
                 words = ["".join(map(self.characters.__getitem__, chunk.encode()))]
-            return np.array(self.encode_word(words[0]), "<u4").tobytes()
+            return _packed(self.encode_word(words[0]))
         ids = []
         for part in self.cut(chunk):
             if part in self.special:
@@ -130,7 +135,7 @@ class WordEncoder(dict):
             else:
                 words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
                 ids += [i for word, _ in words for i in self.encode_word(word)]
-        return np.array(ids, "<u4").tobytes()
+        return _packed(ids)
 
     def __missing__(self, chunk: bytes) -> bytes:
         ids = self.encode_chunk(chunk.decode())
