@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 RATE = 136  # bytes absorbed per permutation for a 256-bit digest
 KECCAK_PAD = 0x01  # original Keccak domain byte (SHA3-256 uses 0x06)
+# Messages hashed together fill at most about so many bytes, or are a single one.
+BUFFER_BYTES = 1 << 24
 
 
 def _round_constants() -> np.ndarray:
@@ -69,10 +71,25 @@ def _permute(a: np.ndarray) -> np.ndarray:
 
 
 def keccak256_many(messages: list[bytes], pad: int = KECCAK_PAD) -> list[str]:
-    """Lower-case hex digests of ``messages``, computed together."""
+    """Lower-case hex digests of ``messages``.
+
+    Messages are hashed together in groups of similar length, so one very long message
+    does not widen the buffer of many short ones.
+    """
+    digests, groups = [""] * len(messages), {}
+    for i, m in enumerate(messages):
+        groups.setdefault((len(m) // RATE).bit_length(), []).append(i)
+    for size, members in groups.items():
+        step = max(1, BUFFER_BYTES // (RATE << size))
+        for at in range(0, len(members), step):
+            own = members[at : at + step]
+            for i, digest in zip(own, _hashed_together([messages[i] for i in own], pad)):
+                digests[i] = digest
+    return digests
+
+
+def _hashed_together(messages: list[bytes], pad: int) -> list[str]:
     n = len(messages)
-    if n == 0:
-        return []
     blocks = np.array([len(m) // RATE + 1 for m in messages])
     width = int(blocks.max()) * RATE
     buf = np.zeros((n, width), dtype=np.uint8)

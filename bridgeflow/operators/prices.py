@@ -66,8 +66,11 @@ def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     A row after its token's last print looks up the last printed hour (no staleness
     limit); a row before the first print finds no grid row and gets NULLs.
     """
-    grid = broadcast_if_small(price_grid(hourly_prints(prices)))
-    bounds = grid.select("chain", "token_address", "last_n").distinct()
+    prints = hourly_prints(prices)
+    grid = broadcast_if_small(price_grid(prints))
+    # One row per token: small enough to broadcast long after the grid is not, so that
+    # rows are never shuffled by their token alone.
+    bounds = broadcast_if_small(prints.groupBy("chain", "token_address").agg(F.max("hour_n").alias("last_n")))
     keyed = rows.join(bounds, ["chain", "token_address"], "left").withColumn(
         "lookup_n", F.least(F.col("hour_n"), F.col("last_n")))
     return keyed.join(grid.drop("last_n"), ["chain", "token_address", "lookup_n"], "left").drop(

@@ -131,3 +131,34 @@ def attestation_audit(records: DataFrame, state: DataFrame) -> DataFrame:
 
 def proof_records(decoded: DataFrame) -> DataFrame:
     return decoded.select(*PROOF_FIELDS)
+
+
+def proof_lookup(requests: DataFrame, logs: DataFrame) -> DataFrame:
+    """The publication proof of each requested transaction hash, or why it has none.
+
+    ``requests`` has a column ``requested``, hashes with or without ``0x``; each distinct
+    text gives a row.  ``status`` is ``decoded``, ``no_publication`` or ``not_found``.
+    """
+    asked = F.col("requested")
+    wanted = requests.select("requested").distinct().withColumn(
+        "txHash", F.lower(F.when(asked.startswith("0x"), asked).otherwise(F.concat(F.lit("0x"), asked))))
+    mined = logs.select(F.lower("transaction_hash").alias("txHash")).distinct().withColumn("mined", F.lit(True))
+    proofs = decode_publications(logs).withColumn("decoded", F.lit(True))
+    status = F.when(F.col("decoded"), "decoded").when(F.col("mined"), "no_publication").otherwise("not_found")
+    return wanted.join(mined, "txHash", "left").join(proofs, "txHash", "left").select(
+        "requested", "txHash", status.alias("status"), "contract", "blockNumber", "day", "chain",
+        "summaryHash", "hasAnomaly", "evidenceRows", "model", "uri")
+
+
+def reconciliation_by_model(records: DataFrame, state: DataFrame) -> DataFrame:
+    """Per model, how many briefings match the registry, have changed or are unpublished.
+
+    Of several records of a day and chain the latest counts.
+    """
+    latest = F.max(F.struct("created_at", "summaryHash", "model")).alias("r")
+    kept = records.groupBy("day", "chain").agg(latest).select("day", "chain", "r.summaryHash", "r.model")
+    published = state.select("day", "chain", F.lower("summaryHash").alias("published"))
+    same = F.lower("summaryHash") == F.col("published")
+    return kept.join(published, ["day", "chain"], "left").groupBy("model").agg(
+        F.count("*").alias("briefings"), F.count_if(same).alias("matching"), F.count_if(~same).alias("changed"),
+        F.count_if(F.col("published").isNull()).alias("unpublished"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bridgeflow import DEFAULT_ZONE
 from bridgeflow.functions.text import has_anomaly
 from bridgeflow.functions.time import local_day
-from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, prices, quality, registry
+from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, prices, quality, registry, wallets
 from bridgeflow.plans import jobs
 from bridgeflow.schemas import BRIEFING_STORE
 from bridgeflow.session import cut_lineage, new_run_dir
@@ -347,3 +347,35 @@ def end_to_end_backfill(spark: SparkSession, root: str) -> DataFrame:
 def counterparty_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Share of each bridge's daily stablecoin inflow that comes from its largest sender."""
     return flows.counterparty_concentration(_legs(spark, root))
+
+
+def new_and_returning_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bridge users, split into first-time and returning wallets."""
+    return wallets.new_and_returning_wallets(_legs(spark, root))
+
+
+def large_address_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that moved 100,000 USD or more through bridges on one day."""
+    return wallets.large_address_alerts(_legs(spark, root), tables.address_book(spark, root))
+
+
+def _detailed_legs(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    """Stablecoin legs with further columns of their transfers."""
+    return flows.legs_for_tokens(
+        tables.transfers(spark, root), flows.stable_tokens(tables.catalog(spark, root)),
+        tables.address_book(spark, root), keep=keep)
+
+
+def cross_chain_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits by the chain where the same wallet was paid out within a week."""
+    return wallets.cross_chain_routes(_detailed_legs(spark, root, "block_timestamp"))
+
+
+def token_contract_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each stablecoin's bridge flow by token contract."""
+    return wallets.token_contract_exposure(_detailed_legs(spark, root, "token_address"), tables.catalog(spark, root))
+
+
+def registry_reconciliation_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Matching, changed and unpublished briefings by the model that wrote them."""
+    return registry.reconciliation_by_model(attestation_records(spark, root), _state(spark, root))
