@@ -32,23 +32,25 @@ def transfer_quarantine(transfers: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Reasons: ``bad_value``, ``missing_endpoint``, ``unknown_token`` (no catalog row of the
     chain with that address, case ignored) and ``repeated``.  The checks are made per
-    row (the catalog check is a broadcast probe when the catalog is small), so the
+    row; unknown tokens are listed first, so that the transfers meet only that short
+    list and are not shuffled by token when the catalog is large.  The
     per-key aggregation holds only counts and boolean maxima and runs as a hash
     aggregation with map-side combining; copies of a key are identical, so the maxima
     are the key's own flags.
     """
-    known = broadcast_if_small(
-        catalog.select("chain", F.lower("address").alias("token_address"))
-        .distinct().withColumn("known", F.lit(True))
-    )
+    token = ["chain", "token_address"]
     rows = transfers.select(
-        *TRANSFER_KEY, F.lower("token_address").alias("token_address"), "value", "from_address", "to_address"
-    ).join(known, ["chain", "token_address"], "left")
+        *TRANSFER_KEY, F.lower("token_address").alias("token_address"), "value", "from_address", "to_address")
+    known = catalog.select("chain", F.lower("address").alias("token_address"))
+    unknown = broadcast_if_small(
+        rows.select(*token).distinct().join(known, token, "left_anti").withColumn("unknown", F.lit(True)))
+    rows = rows.join(unknown, token, "left")
+    no_token = F.col("chain").isNull() | F.col("token_address").isNull()
     keys = rows.groupBy(*TRANSFER_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(_bad_value(F.col("value"))).alias("bad_value"),
         F.max(F.col("from_address").isNull() | F.col("to_address").isNull()).alias("missing_endpoint"),
-        F.max(F.col("known").isNull()).alias("unknown_token"),
+        F.max(F.col("unknown").isNotNull() | no_token).alias("unknown_token"),
     )
     reasons = F.array(
         F.when(F.col("bad_value"), F.lit("bad_value")),
