@@ -10,14 +10,17 @@ bridge-token pair of the day).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow import DEFAULT_CHAIN, DEFAULT_ZONE
+from bridgeflow.functions.keccak import keccak256_hex
 from bridgeflow.functions.text import is_blank, strip_unicode
 from bridgeflow.functions.time import local_day
 from bridgeflow.operators import anomalies, contrast
-from bridgeflow.schemas import CONTRAST_COLUMNS, EVIDENCE_COLUMNS
+from bridgeflow.schemas import CONTRAST_COLUMNS, EVIDENCE_COLUMNS, MONEY
 
 ANOMALY = "anomaly"
 NO_ANOMALY = "no_anomaly"
@@ -228,3 +231,61 @@ def briefing_updates(briefings: DataFrame, now) -> DataFrame:
         "day", "chain", "model", "summary_text", "source_rows_json",
         F.lit(now).cast("timestamp").alias("created_at"), "fallback",
     )
+
+
+def _json_string(text: Column) -> Column:
+    """``text`` as a JSON string: quotes, backslashes and control characters are escaped."""
+    for char in ["\\", '"', *map(chr, range(32))]:
+        text = F.replace(text, F.lit(char), F.lit(json.dumps(char)[1:-1]))
+    return F.concat(F.lit('"'), text, F.lit('"'))
+
+
+def evidence_snapshots(evidence: DataFrame) -> DataFrame:
+    """Each day and chain's evidence rows as the JSON text that is stored with a briefing.
+
+    Amounts are strings with two decimals, so the text, and with it the digest, doesn't
+    depend on how a reader prints numbers.  ``evidence`` has at most 200 ranked rows per
+    day and chain.
+    """
+    kinds = dict(evidence.dtypes)
+    values = [F.col(c).cast("string") if kinds[c] == "bigint" else _json_string(F.col(c).cast("string"))
+              for c in EVIDENCE_COLUMNS]
+    pairs = [F.concat(F.lit(f'"{c}": '), F.coalesce(v, F.lit("null"))) for c, v in zip(EVIDENCE_COLUMNS, values)]
+    item = F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))
+    items = F.array_sort(F.collect_list(F.struct("rank", item.alias("item"))))
+    text = F.concat(F.lit("["), F.array_join(F.transform(items, lambda x: x["item"]), ", "), F.lit("]"))
+    return evidence.groupBy("day", "chain").agg(text.alias("snapshot")).withColumn(
+        "snapshot", F.substring("snapshot", 1, SNAPSHOT_CHARS))
+
+
+def snapshot_parity(archive: DataFrame, evidence: DataFrame, default_chain: str = DEFAULT_CHAIN) -> DataFrame:
+    """Archived briefings with evidence: its snapshot as written today, and whether the
+    archived one has the same digest."""
+    snapshots = evidence_snapshots(evidence).withColumn("snapshot_hash", keccak256_hex(F.col("snapshot")))
+    stored = archive.select("day", F.coalesce("chain", F.lit(default_chain)).alias("chain"), "created_at",
+                            "source_rows_json").join(snapshots, ["day", "chain"])
+    digest = keccak256_hex(F.col("source_rows_json"))
+    hashed = stored.withColumn("archived_hash", F.when(F.col("source_rows_json").isNotNull(), digest))
+    same = F.coalesce(F.col("snapshot_hash") == F.col("archived_hash"), F.lit(False))
+    return hashed.select("day", "chain", "created_at", "snapshot", "snapshot_hash", "archived_hash", same.alias("same"))
+
+
+def _conclusions(flows: DataFrame, suffix: str) -> DataFrame:
+    """Per day and chain: the flagged bridges by name, and the net flow."""
+    keys = ["day", "chain"]
+    flagged = anomalies.anomalous_bridges(anomalies.anomaly_scores(flows), MAX_BRIDGES)
+    names = flagged.groupBy(*keys).agg(F.array_sort(F.collect_list("bridge")).alias(f"bridges_{suffix}"))
+    return flows.groupBy(*keys).agg(F.sum("net_amount_usd").cast(MONEY).alias(f"net_{suffix}")).join(names, keys, "left")
+
+
+def conclusion_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each day and chain of the flows ``after``, what a briefing concludes from them
+    and from the flows ``before``; ``reissue`` when the flagged bridges differ.
+
+    A restated day also moves the scores of the 30 days after it, so days without new
+    transfers can need another briefing.
+    """
+    both = _conclusions(after, "after").join(_conclusions(before, "before"), ["day", "chain"], "left")
+    names = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("bridges_before", "bridges_after")]
+    return both.select("day", "chain", *names, "net_before", "net_after").withColumn(
+        "reissue", F.col("bridges_before") != F.col("bridges_after"))

@@ -121,3 +121,25 @@ def priced_flows(transfers: DataFrame, catalog: DataFrame, book: DataFrame, pric
     )
     return totals.select(*FLOW_KEYS, "in_usd", "out_usd", (F.col("in_usd") - F.col("out_usd")).alias("net_usd"),
                          "tx_count", "unique_wallets")
+
+
+def priced_token_statement(transfers: DataFrame, catalog: DataFrame, book: DataFrame, prices: DataFrame) -> DataFrame:
+    """Whether the catalog lets each priced token's bridge transfers into :func:`priced_flows`.
+
+    A token without a catalog row (``missing``) gives no legs, as its decimals are unknown;
+    one whose rows all lack a symbol (``no_symbol``) gives legs without a symbol.  Repeated
+    catalog rows each count a leg.
+    """
+    token = ["chain", "token_address"]
+    scope = price_scope(prices)
+    unnamed = scope.select(*token, F.lit(None).cast("string").alias("token_symbol"),
+                           F.lit(None).cast("string").alias("decimals"))
+    touched = legs_for_tokens(transfers, unnamed, book, keep=("token_address",)).groupBy(*token).agg(
+        F.count_distinct("transaction_hash", "log_index").alias("bridge_transfers"), F.count("*").alias("touches"))
+    listed = catalog.groupBy("chain", F.lower("address").alias("token_address")).agg(
+        F.count("*").alias("catalog_rows"), F.count_if(F.col("symbol").isNull()).alias("rows_without_symbol"))
+    status = F.when(F.col("catalog_rows") == 0, "missing").when(
+        F.col("catalog_rows") == F.col("rows_without_symbol"), "no_symbol").otherwise("listed")
+    return scope.join(listed, token, "left").join(touched, token, "left").fillna(0).select(
+        *token, "catalog_rows", "rows_without_symbol", status.alias("status"), "bridge_transfers",
+        (F.col("touches") * F.col("catalog_rows")).alias("legs"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow import DEFAULT_ZONE
@@ -99,15 +99,21 @@ def daily_coverage(transfers: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
+def arrived_late(zone: str = DEFAULT_ZONE, run_seconds: int = SCHEDULED_RUN_SECONDS) -> Column:
+    """Whether a transfer reached the export after its local day's scheduled flow run."""
+    next_day = F.date_add(local_day(F.col("block_timestamp"), zone), 1)
+    return F.col("ingested_at") > local_wall_clock_to_instant(next_day, run_seconds, zone)
+
+
 def late_arrival_restatements(transfers: DataFrame, zone: str = DEFAULT_ZONE,
                               run_seconds: int = SCHEDULED_RUN_SECONDS) -> DataFrame:
     """Local days with transfers that arrived after that day's scheduled flow run."""
     rows = transfers.select(
         "chain", "transaction_hash", "log_index",
         local_day(F.col("block_timestamp"), zone).alias("day"), "ingested_at",
+        arrived_late(zone, run_seconds).alias("late"),
     ).distinct()
-    run_at = local_wall_clock_to_instant(F.date_add("day", 1), run_seconds, zone)
-    late = F.col("ingested_at") > run_at
+    late = F.col("late")
     return rows.groupBy("chain", "day").agg(
         F.sum(late.cast("long")).alias("late_rows"),
         F.count(F.lit(1)).alias("total_rows"),

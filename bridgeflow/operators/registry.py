@@ -162,3 +162,20 @@ def reconciliation_by_model(records: DataFrame, state: DataFrame) -> DataFrame:
     return kept.join(published, ["day", "chain"], "left").groupBy("model").agg(
         F.count("*").alias("briefings"), F.count_if(same).alias("matching"), F.count_if(~same).alias("changed"),
         F.count_if(F.col("published").isNull()).alias("unpublished"))
+
+
+def not_yet_published(records: DataFrame, state: DataFrame) -> DataFrame:
+    """The latest record of each day and chain whose hash the registry doesn't hold now.
+
+    ``reason`` is ``unpublished`` for a key without a publication and ``changed`` for one
+    whose current hash is another.  Of records stored at the same time, the one with the
+    larger hash, model and evidence count is the latest.
+    """
+    ranked = ["created_at", "summaryHash", "model", "evidenceRows"]
+    rest = [c for c in records.columns if c not in ("day", "chain", *ranked)]
+    latest = records.groupBy("day", "chain").agg(F.max(F.struct(*ranked, *rest)).alias("r"))
+    published = state.select("day", "chain", F.lower("summaryHash").alias("published"))
+    reason = F.when(F.col("published").isNull(), "unpublished").when(
+        F.lower("summaryHash") != F.col("published"), "changed")
+    return latest.select("day", "chain", "r.*").join(published, ["day", "chain"], "left").withColumn(
+        "reason", reason).where("reason IS NOT NULL").select(*records.columns, "reason")

@@ -29,6 +29,9 @@ from bridgeflow.streaming.registry import apply_log_batch
 FLOW_TABLES = ("flows_daily", "flows_data")
 FLOW_CLUSTER = ["chain", "bridge", "token_symbol"]
 
+# JSON files keep milliseconds by default.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 OUTBOX = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("chain", T.StringType()),
@@ -170,15 +173,49 @@ def attestation_job(spark: SparkSession, archive: DataFrame, outbox: str | None
     start = to_date(start) if start else None
     end = to_date(end) if end else None
     records = attest.publication_order(attest.attestation_records(archive, start, end, chain))
-    if dry_run or outbox is None:
-        return records
-    if attest.in_days(archive, start, end).limit(1).count() == 0:
-        return spark.createDataFrame([], records.schema)
-    run_path = f"{outbox}/run-{uuid.uuid4().hex[:12]}"
+    return records if dry_run or outbox is None else _hand_over(spark, records, outbox)
+
+
+def _hand_over(spark: SparkSession, records: DataFrame, outbox: str) -> DataFrame:
+    """Write numbered records as JSON for the publisher; without records, write nothing."""
     with stores.staged(spark, records, outbox) as ready:
-        ready.orderBy("seq").write.mode("errorifexists").json(run_path)
-        schema = ready.schema
-    return spark.read.schema(schema).json(run_path)
+        if ready.isEmpty():
+            return spark.createDataFrame([], records.schema)
+        run_path = f"{outbox}/run-{uuid.uuid4().hex[:12]}"
+        ready.orderBy("seq").write.mode("errorifexists").json(run_path, timestampFormat=MICROSECONDS)
+    return spark.read.schema(records.schema).json(run_path, timestampFormat=MICROSECONDS)
+
+
+def attestation_catch_up_job(spark: SparkSession, archive: DataFrame, logs: DataFrame, outbox: str | None = None,
+                             dry_run: bool = False, contract: str = registry.REGISTRY_CONTRACT) -> DataFrame:
+    """Publication records of the stored briefings that the registry doesn't hold yet.
+
+    Compares every stored briefing with the registry's state in ``logs``, so nothing is
+    published twice however often the job runs.  Unless ``dry_run``, the records are
+    written as JSON to ``outbox`` for the publisher, or nothing when the registry is current.
+    """
+    state = registry.registry_state(registry.registry_publications(logs, contract))
+    due = cut_lineage(registry.not_yet_published(attest.attestation_records(archive), state))
+    records = attest.publication_order(due)
+    return records if dry_run or outbox is None else _hand_over(spark, records, outbox)
+
+
+def briefing_reissue_job(spark: SparkSession, restated: DataFrame, store: str) -> DataFrame:
+    """Store restated daily flows and list the briefings whose conclusion they change.
+
+    ``{store}/flows_daily`` holds what the scheduled runs found.  The list is written to
+    ``{store}/briefing_reissues`` before the flows are replaced, so a run that fails in
+    between can be repeated.  Stored briefings stay; those listed with ``reissue`` are to
+    be written again.
+    """
+    path = f"{store}/flows_daily"
+    run_path = f"{store}/briefing_reissues/run-{uuid.uuid4().hex[:12]}"
+    with stores.staged(spark, restated.select(*FLOWS_DAILY.fieldNames()), path) as batch:
+        before = stores.read_store(spark, path, FLOWS_DAILY)
+        after = before.join(batch, FLOW_KEYS, "left_anti").unionByName(batch)
+        briefings.conclusion_changes(before, after).write.mode("errorifexists").parquet(run_path)
+        upsert_flows(spark, path, batch)
+    return spark.read.parquet(run_path)
 
 
 def proof_recording_job(spark: SparkSession, logs: DataFrame, store: str,

@@ -379,3 +379,22 @@ def token_contract_exposure(spark: SparkSession, root: str) -> DataFrame:
 def registry_reconciliation_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Matching, changed and unpublished briefings by the model that wrote them."""
     return registry.reconciliation_by_model(attestation_records(spark, root), _state(spark, root))
+
+
+def attestation_catch_up_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored briefings that the registry doesn't hold yet, written for the publisher."""
+    return jobs.attestation_catch_up_job(
+        spark, tables.briefing_archive(spark, root), tables.registry_logs(spark, root),
+        outbox=f"{new_run_dir(spark, 'catch_up')}/publish")
+
+
+def briefing_snapshot_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence snapshots as written today, compared with the archived ones by digest."""
+    return briefings.snapshot_parity(tables.briefing_archive(spark, root), anomaly_evidence(spark, root))
+
+
+def priced_flows_statement(spark: SparkSession, root: str) -> DataFrame:
+    """How many bridge transfers of each priced token the priced flows count or leave out."""
+    return prices.priced_token_statement(
+        tables.transfers(spark, root), tables.catalog(spark, root),
+        tables.address_book(spark, root), tables.hourly_prices(spark, root))
