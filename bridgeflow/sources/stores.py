@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,53 +94,21 @@ def _upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     _staged_replace(spark, merged, path, schema, partition_by, cluster_by)
 
 
-# Up to this many partition values are applied as a literal filter, which prunes the
-# scan to those partitions; larger sets use a semi-join instead.
-PRUNE_LIMIT = 2_000
-
-
 def only_partitions(stored: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``stored`` in the partitions listed in ``values`` (distinct rows of
-    ``columns``).
+    ``columns``, which may hold NULLs).
 
-    A short list becomes a literal predicate on the partition columns, so the Parquet
-    scan reads only those partition folders; a long one becomes a (size-checked
-    broadcast) semi-join.
+    Each column's smallest and largest listed value become a literal filter, so the
+    Parquet scan opens only the partition folders between them; a semi-join then keeps
+    the listed ones.
     """
-    listed = values.limit(PRUNE_LIMIT + 1).collect()
-    if len(listed) > PRUNE_LIMIT:
-        return stored.join(broadcast_if_small(values), columns, "left_semi")
-    if not listed:
-        return stored.limit(0)
-    return stored.where(_partition_predicate(listed, columns))
-
-
-def _value_test(column: str, values: list) -> Column:
-    known = sorted({v for v in values if v is not None})
-    test = F.col(column).isin(known) if known else F.lit(False)
-    return test | F.col(column).isNull() if any(v is None for v in values) else test
-
-
-def _any_of(terms: list[Column]) -> Column:
-    """OR of ``terms`` as a balanced tree, so long lists stay shallow."""
-    while len(terms) > 1:
-        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
-
-
-def _partition_predicate(rows: list, columns: list[str]) -> Column:
-    """A predicate on the partition columns matching exactly the listed value rows."""
-    if len(columns) == 1:
-        return _value_test(columns[0], [r[columns[0]] for r in rows])
-    head, rest = columns[0], columns[1:]
-    groups: dict = {}
-    for r in rows:
-        groups.setdefault(r[head], []).append(r)
-    terms = []
-    for value, group in groups.items():
-        first = F.col(head).isNull() if value is None else F.col(head) == F.lit(value)
-        terms.append(first & _partition_predicate(group, rest))
-    return _any_of(terms)
+    ends = values.agg(*[f(c).alias(f"{name}_{c}") for c in columns for name, f in (
+        ("low", F.min), ("high", F.max), ("nulls", lambda c: F.count_if(F.col(c).isNull())))]).first()
+    for c in columns:
+        inside = F.lit(False) if ends[f"low_{c}"] is None else F.col(c).between(ends[f"low_{c}"], ends[f"high_{c}"])
+        stored = stored.where(inside | F.col(c).isNull() if ends[f"nulls_{c}"] else inside)
+    listed = broadcast_if_small(values.select(*[F.col(c).alias(f"_{c}") for c in columns]))
+    return stored.join(listed, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], "left_semi")
 
 
 def insert_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],

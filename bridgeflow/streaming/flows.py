@@ -64,9 +64,8 @@ def land_transfers(spark: SparkSession, batch: DataFrame, store: str, zone: str
 
 
 def _partitions(spark: SparkSession, touched_rows: list) -> DataFrame:
-    """The touched (chain, day) list as a DataFrame, broadcast when its length allows."""
-    df = spark.createDataFrame(touched_rows, "chain string, day date")
-    return F.broadcast(df) if len(touched_rows) <= 100_000 else df
+    """The touched (chain, day) list as a DataFrame."""
+    return spark.createDataFrame(touched_rows, "chain string, day date")
 
 
 def stored_transfers(spark: SparkSession, store: str) -> DataFrame:

@@ -50,6 +50,18 @@ def test_untouched_partitions_are_not_rewritten(spark, scratch):
     assert sorted(os.listdir(day1)) == before
 
 
+def test_only_listed_partitions_are_read(spark, scratch):
+    rows = [(dt.date(2026, 4, d) if d else None, d) for d in range(10)]
+    spark.createDataFrame(rows, "day date, n int").write.partitionBy("day").parquet(scratch + "/t")
+    stored = spark.read.schema("n int, day date").parquet(scratch + "/t")
+    for wanted in ([3, 5], [0, 7], [0], []):
+        listed = spark.createDataFrame([r[:1] for r in rows if r[1] in wanted], "day date")
+        got = stores.only_partitions(stored, listed, ["day"])
+        assert sorted(r.n for r in got.collect()) == wanted
+    plan = stores.only_partitions(stored, spark.createDataFrame([rows[3][:1]], "day date"), ["day"])
+    assert "PartitionFilters: [isnotnull(day" in plan._jdf.queryExecution().toString()
+
+
 def test_address_book_merge_is_insert_only(spark, scratch):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     rows = spark.createDataFrame([
