@@ -1,5 +1,7 @@
 """Toxicity on held-out documents, licence notices, archive audits and the whole pipeline."""
 
+import re
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ def test_licences_in_other_spelling(spark):
         (1, "MIT", True), (2, "MIT", False), (6, "CC-BY-NC-4.0", True)}
 
 
+def test_full_licence_texts(spark):
+    whole = {**licences.TEXTS, "MIT": "The MIT License (MIT)\n\n" + licences.MIT}
+    assert set(licences.NAMES) - set(whole) == {"AGPL-3.0", "CC-BY-NC-4.0"}
+    apache, bsd = whole["Apache-2.0"], whole["BSD-3-Clause"]
+    rows = [*whole.items(), ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+            # A made-up holder, and bullets for numbers.
+            ("BSD-3-Clause", "BSD License\n" + re.sub(r"(?m)^\d\.", "*", bsd).replace("the University", "Example Ltd.").replace(
+                "THE REGENTS", "EXAMPLE LTD."))]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licences.licence_matches(documents, licences.known_licences(spark)).where("whole_text").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, licence) for i, (licence, _) in enumerate(rows)]
+
+
 def test_audit_finds_each_difference(spark, monkeypatch):
     monkeypatch.setattr(fixity, "RECORDS_PER_FILE", 50)
     pages = spark.range(300).select(F.col("id").alias("page_id"), F.concat(F.lit("http://a/"), "id").alias("url"),
