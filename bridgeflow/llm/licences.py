@@ -124,6 +124,17 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, text string")
 
 
+# A copyright line names a year, "(c)" or a holder.  Sentences of a licence may wrap before "copyright"
+# or "(c)" as well; these are the words that go on with them.
+SENTENCES = (r"(?:and|are|also|disclaimer|doctrines|holders?|if|in|including|interest|laws?|licenses?|line|notices?|on|or|"
+             r"owners?|ownership|permissions?|resulting|statements?|treaty|under|you|the(?: software\b|[^\p{L}\n]*$))\b")
+# The lines within the GNU licences are part of their texts.
+COPYRIGHT_LINE = (
+    r"(?m)^(?![^\n]*(?:free software|name of author))[^\p{L}\n]*(?:copyright\b[^\p{L}\n]*(?:\(c\)|\b\d{4}\b)|\(c\)[^\p{L}\n]*\b\d{4}\b"
+    rf"|(?:copyright|\(c\))[ \t:<\[{{]+(?!{SENTENCES})\p{{L}})[^\n]*$"
+    r"|^[^\p{L}\n]*all rights reserved\W*$")
+
+
 def _spelled(text: Column, spellings: dict[str, str]) -> Column:
     return reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), spellings.items(), text)
 
@@ -131,10 +142,8 @@ def _spelled(text: Column, spellings: dict[str, str]) -> Column:
 def _words(text: Column) -> Column:
     """``text`` without copyright lines, in lower case and without punctuation, on its own lines."""
     text = _spelled(F.lower(text), SPELLINGS)
-    # A copyright line names years or holders; "the above copyright notice" is no such line.
-    owned = r"(?m)^[^\p{L}\n]*(copyright\b|\(c\))[^\n]*$|^[^\p{L}\n]*all rights reserved\W*$"
     text = F.when(text.contains("copyright") | text.contains("(c)") | text.contains("all rights reserved"),
-                  F.regexp_replace(text, owned, " ")).otherwise(text)
+                  F.regexp_replace(text, COPYRIGHT_LINE, " ")).otherwise(text)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 

@@ -1,6 +1,7 @@
 """Toxicity on held-out documents, licence notices, archive audits and the whole pipeline."""
 
 import re
+import textwrap
 
 import corpus_pipeline
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ def test_full_licence_texts(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, licence) for i, (licence, _) in enumerate(rows)]
 
 
+def test_licences_in_any_line_width(spark):
+    # Made-up holders.  At some of these widths a line starts with "copyright notice" or "copyright holders".
+    owners = ["Copyright (c) 2020 A. Person", "Copyright A. Person", "(c) 2019-2020 A. Person", "Copyright: 2020, A. Person"]
+    texts = [(name, f"{owners[width % 4]}\n\n" + textwrap.fill(licences.TEXTS[name], width))
+             for name in ("MIT", "ISC") for width in range(30, 120)]
+    assert any("\ncopyright notice" in text for _, text in texts) and any("\nCOPYRIGHT HOLDERS" in text for _, text in texts)
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = licences.licence_matches(documents, licences.known_licences(spark)).where("whole_text").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_audit_finds_each_difference(spark, monkeypatch):
     monkeypatch.setattr(fixity, "RECORDS_PER_FILE", 50)
     pages = spark.range(300).select(F.col("id").alias("page_id"), F.concat(F.lit("http://a/"), "id").alias("url"),
