@@ -85,6 +85,11 @@ def item_shingles(items: DataFrame, id_column: str, text_column: str, threshold:
     return rows.withColumn("in_sketch", rank <= keep)
 
 
+def candidate_pairs(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Documents (id, shingle) and items that share a shingle of the item's sketch."""
+    return rows.join(index.where("in_sketch"), "shingle").select("id", "item_id", "n_shingles").distinct()
+
+
 def contained_items(documents: DataFrame, items: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text", item_id_column: str = "item_id",
                     item_text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -102,10 +107,13 @@ def contained_items(documents: DataFrame, items: DataFrame, id_column: str = "do
     hits = documents.select(
         F.col(id_column).alias("id"), _known_shingles(spark, F.col(text_column), known).alias("set"))
     hits = written(hits.where(F.size("set") > 0), "benchmark-hits")
-    hits = hits.select("id", F.explode("set").alias("shingle")).join(index, "shingle")
-    shared = hits.groupBy("id", "item_id", "n_shingles").agg(
-        F.count_distinct("shingle").alias("n_shared"), F.bool_or("in_sketch").alias("candidate"))
-    return shared.where("candidate").select(
+    rows = hits.select("id", F.explode("set").alias("shingle"))
+    pairs = candidate_pairs(rows, index).alias("pair")
+    wanted = pairs.join(index.alias("item"), F.expr("pair.item_id <=> item.item_id AND pair.n_shingles = item.n_shingles"))
+    wanted = wanted.select("pair.*", "item.shingle").alias("wanted")
+    shared = wanted.join(rows.alias("row"), F.expr("wanted.id <=> row.id AND wanted.shingle = row.shingle")).groupBy(
+        "wanted.id", "wanted.item_id", "wanted.n_shingles").agg(F.count_distinct("wanted.shingle").alias("n_shared"))
+    return shared.select(
         F.col("id").alias(id_column), "item_id", F.col("n_shingles").cast("long"), "n_shared",
         (F.col("n_shared") / F.col("n_shingles")).alias("containment"),
     ).where(F.col("containment") >= threshold)

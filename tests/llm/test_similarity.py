@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bridgeflow.llm import cover_tree, decontaminate, jaccard_join, repeats
 
@@ -80,6 +81,15 @@ def test_benchmark_items_are_found(spark, documents, no_documents):
     assert decontaminate.contained_items(documents, frame.limit(0)).count() == 0
 
 
+def test_only_sketches_find_candidates(spark):
+    item = " ".join(f"w{i}" for i in range(64))
+    index = decontaminate.item_shingles(spark.createDataFrame([(1, item)], "item_id long, text string"), "item_id", "text", 0.8)
+    # One document for each shingle of the item.
+    rows = index.select(F.col("shingle").alias("id"), "shingle")
+    found = {r["id"] for r in decontaminate.candidate_pairs(rows, index).collect()}
+    assert found == set(sorted(r["id"] for r in rows.collect())[:13])
+
+
 @pytest.mark.parametrize("block", [8_000, 7])
 def test_near_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(cover_tree, "BLOCK", block)
