@@ -44,40 +44,50 @@ def _lists(found: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int64))
 
 
-def _known_shingles(spark: SparkSession, text: Column, known: np.ndarray) -> Column:
+@F.arrow_udf(T.IntegerType())
+def run_words(texts: pa.Array) -> pa.Array:
+    """How many words the shingles of an item have: five, or all words of a shorter item."""
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *(
+        np.minimum(np.diff(w.bounds), SHINGLE_WORDS) for w in words_of(texts, _TABLE))]), pa.int32())
+
+
+def _known_shingles(spark: SparkSession, text: Column, known: dict[int, np.ndarray]) -> Column:
     """Distinct shingle hashes of ``text`` whose leading bits are in ``known``.
 
-    ``known`` has an entry for each value of the leading bits, so its size is fixed; with
-    very many items it lets more through, and the join after it sorts them out.
+    ``known`` has a table for each number of words that items' shingles have, with an entry
+    for each value of the leading bits, so its size is fixed; with very many items it lets
+    more through, and the join after it sorts them out.
     """
-    shared = spark.sparkContext.broadcast(np.packbits(known))
+    shared = spark.sparkContext.broadcast({size: np.packbits(table) for size, table in known.items()})
 
     @F.arrow_udf("array<long>")
     def found_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from bridgeflow.llm.words import windows
+        from bridgeflow.llm.words import runs_of
 
-        table = np.unpackbits(shared.value).astype(bool)
+        tables = {size: np.unpackbits(table).astype(bool) for size, table in shared.value.items()}
         for texts in batches:
             found = []
             for w in words_of(texts, _TABLE):
-                runs = windows(w.hashes, SHINGLE_WORDS)
-                hits = np.flatnonzero(table[runs >> np.uint64(64 - FILTER_BITS)])
-                cuts = np.searchsorted(hits, w.bounds)
-                for a, b, i, j in zip(w.bounds[:-1], w.bounds[1:], cuts[:-1], cuts[1:]):
-                    if b - a < SHINGLE_WORDS:
-                        found.append(shingles(w.hashes[a:b], SHINGLE_WORDS).view(np.int64))
-                    else:  # a run that goes on into the next text is not one
-                        own = hits[i:j]
-                        found.append(np.unique(runs[own[own <= b - SHINGLE_WORDS]]).view(np.int64))
+                own = [[np.zeros(0, np.uint64)] for _ in w.bounds[1:]]
+                for size, table in tables.items():
+                    runs = runs_of(w.hashes, size, SHINGLE_WORDS)
+                    hits = np.flatnonzero(table[runs >> np.uint64(64 - FILTER_BITS)])
+                    cuts = np.searchsorted(hits, w.bounds)
+                    for text_runs, b, i, j in zip(own, w.bounds[1:], cuts[:-1], cuts[1:]):
+                        if i < j:  # a run that goes on into the next text is not one
+                            at = hits[i:j]
+                            text_runs.append(runs[at[at <= b - size]])
+                found += [np.unique(np.concatenate(x)).view(np.int64) for x in own]
             yield _lists(found)
 
     return found_in(text)
 
 
 def item_shingles(items: DataFrame, id_column: str, text_column: str, threshold: float) -> DataFrame:
-    """A row for each item and shingle: item_id, n_shingles, shingle, in_sketch."""
-    sets = items.select(F.col(id_column).alias("item_id"), shingle_hashes(text_column).alias("set"))
-    rows = sets.select("item_id", F.size("set").alias("n_shingles"), F.explode("set").alias("shingle")).distinct()
+    """A row for each item and shingle: item_id, run_words, n_shingles, shingle, in_sketch."""
+    sets = items.select(F.col(id_column).alias("item_id"), run_words(text_column).alias("run_words"),
+                        shingle_hashes(text_column).alias("set"))
+    rows = sets.select("item_id", "run_words", F.size("set").alias("n_shingles"), F.explode("set").alias("shingle")).distinct()
     # Sizes are partitioned by powers of two.
     upper = F.pow(F.lit(2), F.ceil(F.log2("n_shingles")))
     keep = F.floor((1 - F.lit(threshold)) * upper + 1e-9) + 1
@@ -96,14 +106,17 @@ def contained_items(documents: DataFrame, items: DataFrame, id_column: str = "do
     """Pairs of a document and a benchmark item that it holds.
 
     Columns: the document's id, item_id, n_shingles (distinct ones of the item), n_shared
-    and containment.  NULL and empty texts and items are in no pair, a text of fewer than
-    five words matches only one with the same words, and repeated rows count once.
+    and containment.  NULL and empty texts and items are in no pair, an item of fewer than
+    five words is in every text that has these words in a row, and repeated rows count once.
     """
     spark = documents.sparkSession
     index = written(item_shingles(items, item_id_column, item_text_column, threshold), "benchmark-shingles")
     leading = F.shiftrightunsigned("shingle", 64 - FILTER_BITS).cast("int")
-    known = np.zeros(1 << FILTER_BITS, bool)  # collected: one row for each leading value at most
-    known[index.select(leading.alias("at")).distinct().toPandas()["at"].to_numpy(np.int64)] = True
+    # Collected: one row for each leading value and number of words at most.
+    leads = index.select("run_words", leading.alias("at")).distinct().toPandas()
+    known = {int(size): np.zeros(1 << FILTER_BITS, bool) for size in leads["run_words"].unique()}
+    for size, table in known.items():
+        table[leads["at"][leads["run_words"] == size].to_numpy(np.int64)] = True
     hits = documents.select(
         F.col(id_column).alias("id"), _known_shingles(spark, F.col(text_column), known).alias("set"))
     hits = written(hits.where(F.size("set") > 0), "benchmark-hits")

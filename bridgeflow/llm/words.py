@@ -145,6 +145,12 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def runs_of(hashes: np.ndarray, words: int, size: int) -> np.ndarray:
+    """The hash of every run of ``words`` words, as ``shingles`` with ``size`` has it."""
+    runs = windows(hashes, words)
+    return runs if words == size else mix(runs + np.uint64(words))
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of a text's word n-grams.
 
@@ -152,5 +158,5 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     text without words has none.
     """
     if 0 < len(hashes) < size:
-        return mix(windows(hashes, len(hashes)) + np.uint64(len(hashes)))
+        return runs_of(hashes, len(hashes), size)
     return np.unique(windows(hashes, size))

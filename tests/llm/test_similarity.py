@@ -81,6 +81,16 @@ def test_benchmark_items_are_found(spark, documents, no_documents):
     assert decontaminate.contained_items(documents, frame.limit(0)).count() == 0
 
 
+def test_short_items_inside_longer_texts(spark):
+    texts = ["so the answer is forty two, they said", "forty two", "Two forty", "the end of forty", "two", None, "forty", "Two"]
+    items = {1: "Forty two!", 2: "two", 3: "answer is forty two", 4: "said forty", 5: "the answer is forty two", 6: "two forty"}
+    plain = lambda t: f" {' '.join(re.findall('[a-z]+', (t or '').lower()))} "
+    want = {(i, j) for i, t in enumerate(texts) for j, item in items.items() if plain(item) in plain(t)}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = decontaminate.contained_items(documents, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == sorted(want)
+
+
 def test_only_sketches_find_candidates(spark):
     item = " ".join(f"w{i}" for i in range(64))
     index = decontaminate.item_shingles(spark.createDataFrame([(1, item)], "item_id long, text string"), "item_id", "text", 0.8)
