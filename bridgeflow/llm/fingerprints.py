@@ -50,9 +50,11 @@ def _rank(bits: str) -> Column:
     return F.shiftleft(rank, _ID_BITS).bitwiseOR(F.col(bits).bitwiseXOR(point).bitwiseAND(F.lit((1 << _ID_BITS) - 1)))
 
 
-def _digits(sample: str) -> Column:
-    short = F.hex(F.xxhash64(sample).bitwiseAND(F.lit(0xFFFF)))
-    return F.when(F.col(sample).isNull(), F.lit("0" * DIGITS)).otherwise(F.lower(F.lpad(short, DIGITS, "0")))
+def _packed(samples: list[str]) -> Column:
+    """16 bits of each of four samples as one number, 0 where there are none."""
+    bits = [F.shiftleft(F.xxhash64(s).bitwiseAND(F.lit(0xFFFF)), 16 * i) for i, s in enumerate(reversed(samples))]
+    return F.when(F.col(samples[0]).isNull(), F.lit(0).cast("long")).otherwise(
+        bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3]))
 
 
 def fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -75,9 +77,11 @@ def fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     bits = bits.withColumn("_r", _gamma("_shared", 32)).withColumn("_steps", F.col("_log_weight") / F.col("_r"))
     least = bits.groupBy("_doc", "_block").agg(*[
         F.min(F.when(F.col("_word").isNotNull(), _rank(f"_{i}"))).alias(f"_{i}") for i in range(BLOCK)])
-    parts = least.select("_doc", F.struct("_block", F.concat(*[_digits(f"_{i}") for i in range(BLOCK)]).alias("digits")).alias("_part"))
-    parts = parts.groupBy("_doc").agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
-    return parts.select("_doc.*", F.array_join("_parts.digits", "").alias("fingerprint"))
+    quads = [_packed([f"_{i + j}" for j in range(4)]).alias(f"q{i}") for i in range(0, BLOCK, 4)]
+    parts = least.select("_doc", F.struct("_block", *quads).alias("_part")).groupBy("_doc").agg(
+        F.array_sort(F.collect_list("_part")).alias("_parts"))
+    digits = F.transform("_parts", lambda p: F.concat(*[F.lpad(F.hex(p[f"q{i}"]), 4 * DIGITS, "0") for i in range(0, BLOCK, 4)]))
+    return parts.select("_doc.*", F.lower(F.array_join(digits, "")).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
