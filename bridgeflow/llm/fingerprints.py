@@ -63,25 +63,28 @@ def fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are split at spaces, tabs, line feeds, vertical tabs, form feeds and carriage
     returns and taken as they are.  Texts with equal words have equal fingerprints; a text
     without words, or NULL, has one of zeros.  Rows that are equal in all other columns count
-    as one document, so these must tell the documents apart.
+    as one document, so these must tell the documents apart.  If the documents are already
+    dealt out by one of these columns, they are not shuffled.
     """
-    key = F.struct(*[c for c in docs.columns if c != text]).alias("_doc")
+    names = [c for c in docs.columns if c != text]
+    doc = [f"_doc{i}" for i in range(len(names))]
     ordered = F.array_join(F.sort_array(F.split(text, _SPACES)), " ")
-    runs = docs.select(key, F.explode_outer(F.regexp_extract_all(ordered, F.lit(_RUN), F.lit(0))).alias("_run"))
+    found = F.regexp_extract_all(ordered, F.lit(_RUN), F.lit(0))
+    runs = docs.select(*[F.col(n).alias(d) for n, d in zip(names, doc)], F.explode_outer(found).alias("_run"))
     word = F.substring_index("_run", " ", 1)
     weight = (F.octet_length("_run") + 1) / (F.octet_length(word) + 1)
-    words = runs.select("_doc", F.when(F.col("_run") != "", F.xxhash64(word)).alias("_word"), F.ln(weight).alias("_log_weight"))
+    words = runs.select(*doc, F.when(F.col("_run") != "", F.xxhash64(word)).alias("_word"), F.ln(weight).alias("_log_weight"))
     blocks = words.select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_block"))
-    bits = blocks.select("_doc", "_word", "_block", "_log_weight", F.xxhash64("_word", "_block").alias("_shared"), *[
+    bits = blocks.select(*doc, "_word", "_block", "_log_weight", F.xxhash64("_word", "_block").alias("_shared"), *[
         F.xxhash64("_word", "_block", F.lit(i)).alias(f"_{i}") for i in range(BLOCK)])
     bits = bits.withColumn("_r", _gamma("_shared", 32)).withColumn("_steps", F.col("_log_weight") / F.col("_r"))
-    least = bits.groupBy("_doc", "_block").agg(*[
+    least = bits.groupBy(*doc, "_block").agg(*[
         F.min(F.when(F.col("_word").isNotNull(), _rank(f"_{i}"))).alias(f"_{i}") for i in range(BLOCK)])
     quads = [_packed([f"_{i + j}" for j in range(4)]).alias(f"q{i}") for i in range(0, BLOCK, 4)]
-    parts = least.select("_doc", F.struct("_block", *quads).alias("_part")).groupBy("_doc").agg(
+    parts = least.select(*doc, F.struct("_block", *quads).alias("_part")).groupBy(*doc).agg(
         F.array_sort(F.collect_list("_part")).alias("_parts"))
     digits = F.transform("_parts", lambda p: F.concat(*[F.lpad(F.hex(p[f"q{i}"]), 4 * DIGITS, "0") for i in range(0, BLOCK, 4)]))
-    return parts.select("_doc.*", F.lower(F.array_join(digits, "")).alias("fingerprint"))
+    return parts.select(*[F.col(d).alias(n) for n, d in zip(names, doc)], F.lower(F.array_join(digits, "")).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
