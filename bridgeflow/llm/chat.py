@@ -26,6 +26,9 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROLS = (TURN, TEXT, END, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>",
             "<|im_end|>", "<|startoftext|>", "<|endoftext|>")
 TRAINED_ROLE = "assistant"
+#: Texts that are encoded at once; their tokens take many times their bytes.
+SLICE = 256
+TOKENS = pa.struct([("ids", pa.list_(pa.int32())), ("trained", pa.list_(pa.int32()))])
 
 _ESCAPE = regex.compile("|".join(regex.escape(c[0]) + r"(?=\\*" + regex.escape(c[1:]) + ")" for c in CONTROLS))
 _UNESCAPE = regex.compile("|".join("(?<=" + regex.escape(c[0]) + r")\\(?=\\*" + regex.escape(c[1:]) + ")" for c in CONTROLS))
@@ -70,19 +73,23 @@ def _encoded_turns(spark: SparkSession, role: Column, text: Column, definition:
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = Codec(shared.value)
         turn, text_mark, end = range(codec.first, codec.first + 3)
-        for roles, texts in batches:
-            roles = [r or "" for r in roles.to_pylist()]
-            heads = codec.encode([escape(r) for r in roles])
-            bodies = codec.encode([escape(t or "") for t in texts.to_pylist()])
-            ids, steps = [], []
-            for r, head, body in zip(roles, heads, bodies):
-                ids.append([turn, *head, text_mark, *body, end])
-                step = [0] * len(ids[-1])
-                if r == TRAINED_ROLE and body:
-                    step[len(head) + 2], step[-1] = 1, -1
-                steps.append(step)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(steps, pa.list_(pa.int32()))],
-                                             ["ids", "trained"])
+
+        def encode_slice(roles: list, texts: list) -> pa.Array:
+            heads = codec.encode([escape(r or "") for r in roles])
+            bodies = codec.encode([escape(t or "") for t in texts])
+            sizes = np.array([len(h) + len(b) + 3 for h, b in zip(heads, bodies)])
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            ids, steps = np.empty(offsets[-1], np.int32), np.zeros(offsets[-1], np.int32)
+            for at, role, head, body in zip(offsets, roles, heads, bodies):
+                own = [turn, *head, text_mark, *body, end]
+                ids[at : at + len(own)] = own
+                if role == TRAINED_ROLE and body:
+                    steps[at + len(head) + 2], steps[at + len(own) - 1] = 1, -1
+            return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, x) for x in (ids, steps)], ["ids", "trained"])
+
+        for batch in batches:
+            parts = [encode_slice(*(c.slice(at, SLICE).to_pylist() for c in batch)) for at in range(0, len(batch[0]), SLICE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], TOKENS)
 
     return encoded(role, text)
 
