@@ -50,22 +50,17 @@ class ChunkCounts(dict):
         return n
 
 
-_COUNTS: dict[str, ChunkCounts] = {}
-
-
 def count_tokens(spark: SparkSession, text: Column, definition: str, drops_space: bool) -> Column:
     """Tokens of ``text`` (long), without added special tokens.
 
     A tokenizer that drops white space never joins text over it, so there each piece between
     white space is encoded once and its count used again.
     """
-    shared, key = spark.sparkContext.broadcast(definition), hashlib.sha256(definition.encode()).hexdigest()
+    shared = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if key not in _COUNTS:
-            _COUNTS[key] = ChunkCounts(shared.value)
-        known = _COUNTS[key]
+        known = ChunkCounts(shared.value)
         for texts in batches:
             if drops_space:
                 raw = texts.cast(pa.binary()).to_pylist()
@@ -98,7 +93,8 @@ def token_counts(documents: DataFrame, definition: str, cache: str, drops_space:
         "id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         content_digest(F.col("text"), drops_space).alias("content")), "content-digests")
     misses = digests.join(_read(spark, cache, tokenizer), "content", "left_anti")
-    chosen = misses.groupBy("content").agg(F.min_by("id", F.col("id").isNull()).alias("chosen"))
+    # The smallest id, so that a step that is repeated chooses the same text.
+    chosen = misses.groupBy("content").agg(F.min("id").alias("chosen"))
     fresh = texts.join(chosen, texts["id"].eqNullSafe(chosen["chosen"]), "left_semi").select(
         content_digest(F.col("text"), drops_space).alias("content"), F.lit(tokenizer).alias("tokenizer"),
         count_tokens(spark, F.col("text"), definition, drops_space).alias("n_tokens"))
