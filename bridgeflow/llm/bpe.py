@@ -12,7 +12,6 @@ streams are stored for training.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import struct
@@ -161,17 +160,6 @@ class TokenTexts(list):
         return " ".join(map(self.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_LOADED: dict[tuple, object] = {}
-
-
-def _loaded(kind: type, definition: str):
-    """One encoder and decoder a process for each vocabulary, kept between tasks."""
-    key = kind, hashlib.sha256(definition.encode()).digest()
-    if key not in _LOADED:
-        _LOADED[key] = kind(definition)
-    return _LOADED[key]
-
-
 def read_vocabulary(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
@@ -188,7 +176,8 @@ def encoded_documents(documents: DataFrame, vocabulary: str, id_column: str = "d
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens = _loaded(WordEncoder, shared.value), _loaded(TokenTexts, shared.value)
+        # Made anew in each task: workers live on, and later steps need their memory.
+        encoder, tokens = WordEncoder(shared.value), TokenTexts(shared.value)
         for batch in batches:
             for at in range(0, len(batch), SLICE):  # small batches keep the worker small
                 part = batch.slice(at, SLICE)
