@@ -81,3 +81,8 @@ def test_pipeline(spark, data_root):
         assert kept.columns == documents.columns, name
         assert 0.6 * documents.count() < kept.count() <= documents.count(), name
     assert corpus_pipeline.run(spark, root).columns == ["doc_id", "ids", "decoded"]
+
+
+def test_pipeline_keeps_documents_without_labels(spark, documents, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, documents, scratch).count() == documents.count()
