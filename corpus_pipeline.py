@@ -18,9 +18,12 @@ from bridgeflow.llm.tables import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that a model learned from the folder's labels calls toxic."""
+    """Leave out documents that a model learned from the folder's labels calls toxic.
+
+    Without usable labels every text scores 0.5, and all documents stay.
+    """
     weights = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity.score(spark, F.col("text"), weights) < 0.5)
+    return docs.where(toxicity.score(spark, F.col("text"), weights) <= 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
