@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.schemas import CENTS, EVIDENCE_COLUMNS
+from bridgeflow.functions.broadcast import broadcast_if_small
+from bridgeflow.operators.flows import LEG_AMOUNT, book_triples
+from bridgeflow.schemas import CENTS, EVIDENCE_COLUMNS, MONEY
 
 
 def _by_day(*keys: str):
@@ -87,3 +89,62 @@ def anomaly_evidence(flows: DataFrame, scores: DataFrame, k: int = 200,
 def top_flows(flows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest flows by absolute net of every day and chain, all bridges."""
     return flow_evidence(flows, None, k)
+
+
+def net_flow_shifts(scores: DataFrame, slack: float = 0.5, limit: float = 3.0, alarm: float = 4.0) -> DataFrame:
+    """Lasting shifts in each bridge's net flow, by cumulative sums of its daily scores.
+
+    ``shift_up`` adds up what each score, at most ``limit`` either way, has above ``slack``, and
+    never falls below 0; ``shift_down`` does so for negative scores.  The larger one gives the
+    ``direction`` once it reaches ``alarm``, and ``shifted_since`` is when it last left 0.  Such
+    a sum is the running total less its least value so far, or less 0.
+    """
+    by_day = Window.partitionBy("chain", "bridge").orderBy("day")
+    z = F.least(F.greatest("zscore_30d", F.lit(-limit)), F.lit(limit))
+    rows = scores.where("zscore_30d IS NOT NULL").select(
+        "day", "chain", "bridge", *[F.sum(sign * z - slack).over(by_day).alias(c) for c, sign in (("up", 1), ("down", -1))])
+    rows = rows.select("day", "chain", "bridge", *[
+        (F.col(c) - F.least(F.min(c).over(by_day), F.lit(0.0))).alias(f"shift_{c}") for c in ("up", "down")])
+    larger = F.greatest("shift_up", "shift_down")
+    rows = rows.withColumn("run", F.count_if(larger == 0).over(by_day))
+    since = F.min(F.when(larger > 0, F.col("day"))).over(Window.partitionBy("chain", "bridge", "run").orderBy("day"))
+    direction = F.when(larger >= alarm, F.when(F.col("shift_up") >= F.col("shift_down"), F.lit("up")).otherwise(F.lit("down")))
+    return rows.select("day", "chain", "bridge", "shift_up", "shift_down", direction.alias("direction"),
+                       F.when(larger >= alarm, since).alias("shifted_since"))
+
+
+DRIVERS = ("arbitrage", "asset_migration", "bridge_rebalancing", "unknown")
+
+
+def anomaly_drivers(legs: DataFrame, flows: DataFrame, flagged: DataFrame, book: DataFrame, days: int = 30) -> DataFrame:
+    """How much of each flagged bridge-day's net flow each kind of counterparty makes up.
+
+    A day's counterparty is one of the chain's own bridge addresses (``bridge_rebalancing``),
+    moves money both in and out (``arbitrage``) or only one way (``asset_migration``), or is
+    ``unknown``.  ``usual_net_usd`` is the mean over the earlier days that the bridge's score
+    was made of, whether or not they have such legs.
+    """
+    key = ["day", "chain", "bridge"]
+    flagged = flagged.select(*key)
+    own = broadcast_if_small(book_triples(book).select("chain", F.col("bridge_address").alias("counterparty")).distinct())
+    zero = F.lit(0).cast(LEG_AMOUNT)
+    amount = F.coalesce(F.col("amount").cast(LEG_AMOUNT), zero)
+    signed = F.when(F.col("to_is_bridge"), amount).otherwise(zero) - F.when(F.col("from_is_bridge"), amount).otherwise(zero)
+    per_wallet = legs.join(broadcast_if_small(flagged.select("chain", "bridge").distinct()), ["chain", "bridge"], "left_semi").groupBy(
+        *key, "counterparty").agg(F.count("*").alias("legs"), F.sum(signed).cast(MONEY).alias("net_usd"),
+                                  (F.max("to_is_bridge") & F.max("from_is_bridge")).alias("both_ways"))
+    driver = (F.when(F.col("counterparty").isNull(), F.lit("unknown")).when(F.col("is_own"), F.lit("bridge_rebalancing"))
+              .when(F.col("both_ways"), F.lit("arbitrage")).otherwise(F.lit("asset_migration")))
+    daily = per_wallet.join(own.withColumn("is_own", F.lit(True)), ["chain", "counterparty"], "left").groupBy(
+        *key, driver.alias("driver")).agg(F.sum("legs").alias("legs"), F.count("counterparty").alias("wallets"),
+                                          F.sum("net_usd").cast(MONEY).alias("net_usd"))
+    nets = flows.groupBy(*key).agg(F.sum("net_amount_usd").alias("net")).where("net IS NOT NULL").select(*key)
+    later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("day")
+    base_days = nets.select("chain", "bridge", later).groupBy(*key).agg(F.count("*").alias("n_days"))
+    usual = daily.join(nets, key, "left_semi").select("chain", "bridge", "driver", "net_usd", later).groupBy(*key, "driver").agg(
+        F.sum("net_usd").cast("double").alias("usual"))
+    rows = flagged.select(*key, F.explode(F.array(*map(F.lit, DRIVERS))).alias("driver"))
+    return rows.join(base_days, key, "left").join(daily, [*key, "driver"], "left").join(usual, [*key, "driver"], "left").select(
+        *key, "driver", F.coalesce("legs", F.lit(0)).alias("legs"), F.coalesce("wallets", F.lit(0)).alias("wallets"),
+        F.coalesce("net_usd", F.lit(0).cast(MONEY)).alias("net_usd"),
+        (F.coalesce("usual", F.lit(0.0)) / F.col("n_days")).alias("usual_net_usd"))

@@ -10,6 +10,7 @@ bridge-token pair of the day).
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ MAX_EVIDENCE = 200
 PAYLOAD_EVIDENCE = 100
 FALLBACK_ROWS = 20
 TEMPLATE_ROWS = 5
+# An anomaly score looks back this far; the contrast with earlier days needs 7 of them.
+SCORE_DAYS = 30
 SNAPSHOT_CHARS = 900_000
 MESSAGE_CHARS = 3_900
 
@@ -68,6 +71,21 @@ def briefing_targets(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("status") == "ok").select("day", "chain").distinct()
 
 
+def flows_for_targets(flows: DataFrame, targets: DataFrame, history: int = SCORE_DAYS) -> DataFrame:
+    """The flows that briefings of ``targets`` need: from ``history`` days before the first
+    target day to the last one.
+
+    The bounds are literals, so a stored flow table is read from those days' folders only.
+    """
+    start, end = target_span(targets, history)
+    return flows.where(F.col("day").between(F.lit(start), F.lit(end)))
+
+
+def target_span(targets: DataFrame, history: int = SCORE_DAYS) -> tuple[dt.date | None, dt.date | None]:
+    """First and last day that briefings of ``targets`` need, or twice None without targets."""
+    return tuple(targets.agg(F.date_sub(F.min("day"), history), F.max("day")).first())
+
+
 def _ordered(rows: DataFrame, order_col: str, columns: list[str], name: str) -> DataFrame:
     """Per (day, chain), the rows as an array of structs sorted by ``order_col``."""
     packed = rows.groupBy("day", "chain").agg(
@@ -127,25 +145,26 @@ def model_payloads(context: DataFrame) -> DataFrame:
     return context.select("day", "chain", "route", payload.alias("payload"))
 
 
-def briefing_inputs(context: DataFrame) -> DataFrame:
-    """The evidence snapshot stored with each briefing, cut to 900,000 characters."""
+def _snapshot() -> tuple[Column, Column]:
+    """The evidence snapshot, cut to 900,000 characters, and how many rows it was made of."""
     anomaly = F.col("route") == ANOMALY
     rows = F.when(anomaly, F.size("evidence")).otherwise(F.size("contrast")).cast("long")
     text = F.when(anomaly, F.to_json("evidence", JSON_OPTIONS)).otherwise(
         F.to_json("contrast", JSON_OPTIONS))
-    return context.select(
-        "day", "chain", "route",
-        F.substring(text, 1, SNAPSHOT_CHARS).alias("snapshot_json"),
-        rows.alias("snapshot_rows"),
-    )
+    return F.substring(text, 1, SNAPSHOT_CHARS).alias("snapshot_json"), rows.alias("snapshot_rows")
+
+
+def briefing_inputs(context: DataFrame) -> DataFrame:
+    """The evidence snapshot stored with each briefing."""
+    return context.select("day", "chain", "route", *_snapshot())
 
 
 def _text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("None"))
 
 
-def template_summaries(context: DataFrame) -> DataFrame:
-    """Deterministic fallback text: header, conclusion, up to five flow lines, action."""
+def _template() -> Column:
+    """Header, conclusion, up to five flow lines and action."""
     anomaly = F.col("route") == ANOMALY
     rows = F.slice(F.when(anomaly, F.col("evidence")).otherwise(F.col("top")), 1, TEMPLATE_ROWS)
 
@@ -159,14 +178,18 @@ def template_summaries(context: DataFrame) -> DataFrame:
     body = F.when(F.size(rows) > 0, F.concat(F.lit("Top flows:\n"), F.array_join(F.transform(rows, line), "\n"))
                   ).otherwise(F.lit("Top flows: none."))
     conclusion = F.when(anomaly, F.lit(ANOMALY_CONCLUSION)).otherwise(F.lit(CALM_CONCLUSION))
-    summary = F.concat_ws(
+    return F.concat_ws(
         "\n",
         F.concat(F.lit("[Cross-Chain Flow Briefing | "), F.col("day").cast("string"), F.lit("]")),
         F.concat(F.lit("Conclusion: "), conclusion, F.lit(".")),
         body,
         F.lit(ACTION_LINE),
-    )
-    return context.select("day", "chain", "route", summary.alias("summary"))
+    ).alias("summary")
+
+
+def template_summaries(context: DataFrame) -> DataFrame:
+    """Deterministic fallback text of each target."""
+    return context.select("day", "chain", "route", _template())
 
 
 def latest_usable_responses(responses: DataFrame) -> DataFrame:
@@ -181,7 +204,7 @@ def latest_usable_responses(responses: DataFrame) -> DataFrame:
 def resolve_briefings(context: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """Model text when usable, else the template; with fallback flag, reason and snapshot."""
     keys = ["day", "chain"]
-    base = briefing_inputs(context).join(template_summaries(context).drop("route"), keys)
+    base = context.select(*keys, "route", *_snapshot(), _template())
     if responses is not None:
         base = base.join(latest_usable_responses(responses), keys, "left")
     else:

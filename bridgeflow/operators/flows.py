@@ -29,7 +29,7 @@ STABLE_SYMBOLS = ("USDT", "USDC", "DAI", "TUSD", "USDP", "FRAX", "USDE")
 TRANSFER_KEY = ["chain", "transaction_hash", "log_index"]
 
 # A leg's amount is below 10^15, so the difference of two, and sums of it, keep 18 places.
-_LEG = T.DecimalType(34, 18)
+LEG_AMOUNT = T.DecimalType(34, 18)
 
 
 def stable_tokens(catalog: DataFrame, symbols=STABLE_SYMBOLS) -> DataFrame:
@@ -185,7 +185,7 @@ def daily_flows(legs: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(MONEY)
     inbound = F.when(F.col("to_is_bridge"), F.col("amount")).otherwise(zero)
     outbound = F.when(F.col("from_is_bridge"), F.col("amount")).otherwise(zero)
-    signed = F.coalesce(inbound, zero).cast(_LEG) - F.coalesce(outbound, zero).cast(_LEG)
+    signed = F.coalesce(inbound, zero).cast(LEG_AMOUNT) - F.coalesce(outbound, zero).cast(LEG_AMOUNT)
     totals = legs.groupBy(*FLOW_KEYS).agg(
         F.sum(signed).cast(MONEY).alias("net"),
         F.sum(inbound).cast(MONEY).alias("in_amount_usd"),

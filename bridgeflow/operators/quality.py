@@ -27,9 +27,11 @@ def _bad_value(value) -> F.Column:
     return ~F.coalesce(is_digits(value), F.lit(False))
 
 
-def transfer_quarantine(transfers: DataFrame, catalog: DataFrame) -> DataFrame:
+def transfer_quarantine(transfers: DataFrame, catalog: DataFrame, *keep: Column) -> DataFrame:
     """Each failing transfer key with the reason, one row per (key, reason).
 
+    ``keep`` are further columns of the transfers, which are equal in all copies of a key.
+
     Reasons: ``bad_value``, ``missing_endpoint``, ``unknown_token`` (no catalog row of the
     chain with that address, case ignored) and ``repeated``.  The checks are made per
     row; unknown tokens are listed first, so that the transfers meet only that short
@@ -40,13 +42,14 @@ def transfer_quarantine(transfers: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     token = ["chain", "token_address"]
     rows = transfers.select(
-        *TRANSFER_KEY, F.lower("token_address").alias("token_address"), "value", "from_address", "to_address")
+        *TRANSFER_KEY, *keep, F.lower("token_address").alias("token_address"), "value", "from_address", "to_address")
+    key = [c for c in rows.columns if c not in ("token_address", "value", "from_address", "to_address")]
     known = catalog.select("chain", F.lower("address").alias("token_address"))
     unknown = broadcast_if_small(
         rows.select(*token).distinct().join(known, token, "left_anti").withColumn("unknown", F.lit(True)))
     rows = rows.join(unknown, token, "left")
     no_token = F.col("chain").isNull() | F.col("token_address").isNull()
-    keys = rows.groupBy(*TRANSFER_KEY).agg(
+    keys = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(_bad_value(F.col("value"))).alias("bad_value"),
         F.max(F.col("from_address").isNull() | F.col("to_address").isNull()).alias("missing_endpoint"),
@@ -59,7 +62,7 @@ def transfer_quarantine(transfers: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(F.col("n_rows") > 1, F.lit("repeated")),
     )
     return keys.select(
-        *TRANSFER_KEY,
+        *key,
         F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
         "n_rows",
     )

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bridgeflow.functions.broadcast import broadcast_if_small
-from bridgeflow.operators.flows import STABLE_SYMBOLS, book_triples, stable_tokens
+from bridgeflow.operators.flows import LEG_AMOUNT, STABLE_SYMBOLS, book_triples, stable_tokens
 from bridgeflow.schemas import MONEY
+from bridgeflow.session import cut_lineage
 
 MICROS_PER_HOUR = 3_600_000_000
-# One leg's amount; sums and differences of it keep all 18 decimal places.
-_LEG = T.DecimalType(34, 18)
 
 
 def _amount(counts) -> F.Column:
     """A leg's amount where ``counts``, else 0; a NULL amount is 0."""
-    zero = F.lit(0).cast(_LEG)
-    return F.when(counts, F.coalesce(F.col("amount").cast(_LEG), zero)).otherwise(zero)
+    zero = F.lit(0).cast(LEG_AMOUNT)
+    return F.when(counts, F.coalesce(F.col("amount").cast(LEG_AMOUNT), zero)).otherwise(zero)
 
 
 def new_and_returning_wallets(legs: DataFrame) -> DataFrame:
@@ -93,6 +91,55 @@ def cross_chain_routes(legs: DataFrame, hours: int = 168) -> DataFrame:
         F.avg((F.col("found.at") - F.col("at")) / MICROS_PER_HOUR).alias("mean_hours"))
 
 
+def _next_time(rows: DataFrame, keys: list[str], asks: str, answer) -> F.Column:
+    """For each row, the earliest ``at`` of the ``answer`` rows of its ``keys`` that is not
+    before it; ``asks`` marks the other rows."""
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("at"), F.col(asks))
+    return F.last(F.when(answer, F.col("at")), True).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def round_trip_volume(legs: DataFrame, book: DataFrame, hours: int = 168) -> DataFrame:
+    """Deposits by day, chain and bridge, and those whose wallet is soon back where it started.
+
+    ``legs`` also has ``block_timestamp``.  A deposit returns if the same wallet then has a
+    payout and a deposit on another chain and a payout on the first one, in this order and
+    within ``hours``, through any bridges.  Wallets that belong to a bridge are left out.
+
+    Time is cut into spans of ``hours``, and every leg is put in its own span and the one
+    before.  In a span, each payout elsewhere is followed to the next deposit there, that to
+    the next payout at home, and a deposit takes the earliest return that begins after it.
+    All of these are searches in sorted rows, so no two lists of legs are paired.
+    """
+    span = hours * MICROS_PER_HOUR
+    own = broadcast_if_small(book_triples(book).select(F.col("bridge_address").alias("wallet")).distinct())
+    used = legs.where("counterparty IS NOT NULL AND (to_is_bridge OR from_is_bridge)").withColumnRenamed("counterparty", "wallet")
+    at = F.unix_micros("block_timestamp")
+    place = F.floor(at / span)
+    events = cut_lineage(used.join(own, "wallet", "left_anti").select(
+        "day", "chain", "bridge", "wallet", "amount", at.alias("at"), (~F.col("to_is_bridge")).alias("is_payout"),
+        F.posexplode(F.array(place, place - 1)).alias("copy", "span")))
+    where = ["wallet", "span"]
+    leaves = _next_time(events, [*where, "chain"], "is_payout", ~F.col("is_payout"))
+    visits = events.withColumn("left_at", leaves).where("is_payout AND left_at IS NOT NULL").select(
+        *where, F.col("chain").alias("visited"), F.col("at").alias("came_at"), F.col("left_at").alias("at"))
+    homes = events.where("is_payout").select(*where, "chain").distinct()
+    asked = visits.join(homes, where).where("chain <> visited").drop("visited").withColumn("asks", F.lit(True))
+    payouts = events.where("is_payout").select(*where, "chain", "at", F.lit(False).alias("asks"))
+    both = asked.unionByName(payouts, allowMissingColumns=True)
+    returns = both.withColumn("back_at", _next_time(both, [*where, "chain"], "asks", ~F.col("asks"))).where(
+        "asks AND back_at IS NOT NULL").select(*where, "chain", F.col("came_at").alias("at"), "back_at", F.lit(False).alias("asks"))
+    deposits = events.where("copy = 0 AND NOT is_payout").select(
+        *where, "day", "chain", "bridge", "amount", "at", F.lit(True).alias("asks"))
+    latest_first = Window.partitionBy(*where, "chain").orderBy(F.desc("at"), "asks").rowsBetween(Window.unboundedPreceding, 0)
+    judged = deposits.unionByName(returns, allowMissingColumns=True).withColumn("back_at", F.min("back_at").over(latest_first))
+    back = F.coalesce(F.col("back_at") - F.col("at") <= span, F.lit(False))
+    return judged.where("asks").withColumn("back", back).groupBy("day", "chain", "bridge").agg(
+        F.count("*").alias("deposits"), F.count_distinct("wallet").alias("wallets"),
+        F.sum(_amount(F.lit(True))).cast(MONEY).alias("deposit_usd"), F.count_if("back").alias("returned_deposits"),
+        F.count_distinct(F.when(F.col("back"), F.col("wallet"))).alias("returned_wallets"),
+        F.sum(_amount(F.col("back"))).cast(MONEY).alias("returned_usd"))
+
+
 def token_contract_exposure(legs: DataFrame, catalog: DataFrame, symbols=STABLE_SYMBOLS) -> DataFrame:
     """How much of each stablecoin's bridge flow comes from each token contract.
 

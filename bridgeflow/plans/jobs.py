@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow import DEFAULT_CHAIN, DEFAULT_ZONE
-from bridgeflow.functions.time import to_date, yesterday_in_zone
-from bridgeflow.operators import anomalies, attest, book, briefings, flows, quality, registry
+from bridgeflow.functions.time import local_day, to_date, yesterday_in_zone
+from bridgeflow.operators import anomalies, attest, book, briefings, flows, quality, registry, sketches
 from bridgeflow.schemas import (
-    ADDRESS_BOOK_STORE, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE,
+    ADDRESS_BOOK_STORE, BRIDGE_SKETCHES, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE, QUARANTINE_KEY,
 )
 from bridgeflow.session import cut_lineage
 from bridgeflow.sources import proofs as proof_files
@@ -77,7 +77,24 @@ def upsert_flows(spark: SparkSession, path: str, updates: DataFrame) -> None:
 def upsert_briefings(spark: SparkSession, path: str, resolved: DataFrame, now: dt.datetime) -> None:
     """Upsert resolved briefings into the briefing store keyed by (day, chain), stamped
     with ``now``; the latest briefing replaces the stored one."""
-    stores.upsert(spark, path, briefings.briefing_updates(resolved, now), ["day", "chain"], BRIEFING_STORE)
+    stores.upsert(spark, path, briefings.briefing_updates(resolved, now), ["day", "chain"], BRIEFING_STORE,
+                  partition_by=["day"])
+
+
+def seed_briefings(spark: SparkSession, path: str, archive: DataFrame | None,
+                   default_chain: str = DEFAULT_CHAIN) -> None:
+    """Start a briefing store with the archived briefings, unless there is one at ``path``."""
+    if archive is not None and not stores.path_exists(spark, path):
+        stores.upsert(spark, path, briefings.stored_briefings(archive, default_chain), ["day", "chain"],
+                      BRIEFING_STORE, partition_by=["day"])
+
+
+def update_sketches(spark: SparkSession, store: str, legs: DataFrame) -> DataFrame:
+    """Store the daily sketches of the days in ``legs``, which must be complete days, in
+    ``{store}/bridge_sketches``; returns those of all days stored so far."""
+    path = f"{store}/bridge_sketches"
+    stores.upsert(spark, path, sketches.daily_sketches(legs), sketches.BRIDGE_DAY, BRIDGE_SKETCHES, partition_by=["day"])
+    return stores.read_store(spark, path, BRIDGE_SKETCHES)
 
 
 def daily_flow_etl(spark: SparkSession, transfers: DataFrame, catalog: DataFrame,
@@ -105,9 +122,9 @@ def daily_flow_etl(spark: SparkSession, transfers: DataFrame, catalog: DataFrame
         if (lo, hi) in done:
             continue
         in_range = flows.in_day_range(transfers, lo, hi, zone)
-        stores.upsert(spark, f"{store}/transfer_quarantine",
-                      quality.transfer_quarantine(in_range, catalog),
-                      ["chain", "transaction_hash", "log_index", "reason"], QUARANTINE)
+        day = local_day(F.col("block_timestamp"), zone).alias("day")
+        stores.upsert(spark, f"{store}/transfer_quarantine", quality.transfer_quarantine(in_range, catalog, day),
+                      QUARANTINE_KEY, QUARANTINE, partition_by=["day"])
         day_flows = flows.daily_flows_from_tables(transfers, catalog, merged_book, zone, lo, hi)
         with stores.staged(spark, day_flows, f"{store}/flows_batch") as batch:
             for table in FLOW_TABLES:
@@ -130,9 +147,9 @@ def daily_briefing_job(spark: SparkSession, requests: DataFrame, flow_rows: Data
     raises instead of reporting success.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
-    flow_rows = cut_lineage(flow_rows)
     resolved = briefings.resolve_requests(requests, zone, default_chain)
     targets = briefings.briefing_targets(resolved)
+    flow_rows = cut_lineage(briefings.flows_for_targets(flow_rows, targets))
     scores = anomalies.anomaly_scores(flow_rows)
     context = briefings.briefing_context(flow_rows, scores, targets)
     resolved_briefings = briefings.resolve_briefings(context, responses)
@@ -140,12 +157,10 @@ def daily_briefing_job(spark: SparkSession, requests: DataFrame, flow_rows: Data
     resolved_briefings.write.mode("errorifexists").parquet(run_path)
     done = spark.read.parquet(run_path)
     path = f"{store}/briefings"
-    if archive is not None and not stores.path_exists(spark, path):
-        stores.upsert(spark, path, briefings.stored_briefings(archive, default_chain),
-                      ["day", "chain"], BRIEFING_STORE)
+    seed_briefings(spark, path, archive, default_chain)
     upsert_briefings(spark, path, done, now)
     stores.upsert(spark, f"{store}/outbox", briefings.notification_outbox(done, send_on_fallback),
-                  ["day", "chain"], OUTBOX)
+                  ["day", "chain"], OUTBOX, partition_by=["day"])
     status = resolved.join(done.select("day", "chain", "fallback", "reason", "rows", "model"),
                            ["day", "chain"], "left")
     return status.select(
@@ -252,8 +267,10 @@ def end_to_end_backfill(spark: SparkSession, transfers: DataFrame, catalog: Data
     """
     start, end = to_date(start), to_date(end)
     now = now or dt.datetime.now(dt.timezone.utc)
-    stored = cut_lineage(daily_flow_etl(spark, transfers, catalog, book_rows, store, start, end, zone))
-    chains = stored.where(F.col("day").between(F.lit(start), F.lit(end))).select("chain").distinct()
+    first = start - dt.timedelta(days=briefings.SCORE_DAYS)
+    stored = cut_lineage(daily_flow_etl(spark, transfers, catalog, book_rows, store, start, end, zone).where(
+        F.col("day").between(F.lit(first), F.lit(end))))
+    chains = stored.where(F.col("day") >= F.lit(start)).select("chain").distinct()
     targets = chains.select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"), "chain")
     scores = anomalies.anomaly_scores(stored)
     context = briefings.briefing_context(stored, scores, targets)
@@ -262,8 +279,7 @@ def end_to_end_backfill(spark: SparkSession, transfers: DataFrame, catalog: Data
     resolved.write.mode("errorifexists").parquet(run_path)
     done = spark.read.parquet(run_path)
     path = f"{store}/briefings"
-    if archive is not None and not stores.path_exists(spark, path):
-        stores.upsert(spark, path, briefings.stored_briefings(archive), ["day", "chain"], BRIEFING_STORE)
+    seed_briefings(spark, path, archive)
     upsert_briefings(spark, path, done, now)
     records = attest.attestation_records(done.withColumn("created_at", F.lit(now).cast("timestamp")))
     state = registry.registry_state(registry.registry_publications(logs))

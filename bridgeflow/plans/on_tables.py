@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bridgeflow import DEFAULT_ZONE
 from bridgeflow.functions.text import has_anomaly
 from bridgeflow.functions.time import local_day
-from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, prices, quality, registry, wallets
+from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, network, prices, quality, registry, sketches, wallets
 from bridgeflow.plans import jobs
 from bridgeflow.schemas import BRIEFING_STORE
 from bridgeflow.session import cut_lineage, new_run_dir
@@ -23,10 +23,11 @@ from bridgeflow.sources import stores, tables
 from bridgeflow.sources.proofs import read_proofs, write_proofs
 
 
-def _flows(spark: SparkSession, root: str, zone: str = "Asia/Tokyo") -> DataFrame:
+def _flows(spark: SparkSession, root: str, zone: str = "Asia/Tokyo", start: dt.date | None = None,
+           end: dt.date | None = None) -> DataFrame:
     return flows.daily_flows_from_tables(
         tables.transfers(spark, root), tables.catalog(spark, root),
-        tables.address_book(spark, root), zone=zone,
+        tables.address_book(spark, root), zone, start, end,
     )
 
 
@@ -158,8 +159,9 @@ def briefing_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _context(spark: SparkSession, root: str) -> DataFrame:
-    f = _flows_once(spark, root)
     targets = briefings.briefing_targets(briefings.resolve_requests(tables.briefing_requests(spark, root)))
+    start, end = briefings.target_span(targets)
+    f = cut_lineage(_flows(spark, root, start=start, end=end))
     return briefings.briefing_context(f, anomalies.anomaly_scores(f), targets)
 
 
@@ -203,8 +205,7 @@ def route_flag_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def briefings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Resolved briefings upserted into a store seeded from the archive; the store after."""
     path = f"{new_run_dir(spark, 'briefings_upsert')}/briefings"
-    stores.upsert(spark, path, briefings.stored_briefings(tables.briefing_archive(spark, root)),
-                  ["day", "chain"], BRIEFING_STORE)
+    jobs.seed_briefings(spark, path, tables.briefing_archive(spark, root))
     with stores.staged(spark, _briefings(spark, root), path) as done:
         jobs.upsert_briefings(spark, path, done, BRIEFING_RUN_TIME)
     return stores.read_store(spark, path, BRIEFING_STORE)
@@ -398,3 +399,53 @@ def priced_flows_statement(spark: SparkSession, root: str) -> DataFrame:
     return prices.priced_token_statement(
         tables.transfers(spark, root), tables.catalog(spark, root),
         tables.address_book(spark, root), tables.hourly_prices(spark, root))
+
+
+# Wallets and sizes over many days ---------------------------------------------------------
+
+def active_wallets(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly active wallets per bridge and chain, from stored daily sketches."""
+    return sketches.active_wallets(jobs.update_sketches(spark, new_run_dir(spark, "sketches"), _legs(spark, root)))
+
+
+def unusual_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers larger than 99 % of their bridge's transfers of the 30 days before."""
+    legs = _legs(spark, root)
+    return sketches.unusual_transfers(legs, jobs.update_sketches(spark, new_run_dir(spark, "sketches"), legs))
+
+
+# Following anomalies and money ----------------------------------------------------------------
+
+def net_flow_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting shifts in each bridge's net flow."""
+    return anomalies.net_flow_shifts(anomalies.anomaly_scores(_flows(spark, root)))
+
+
+def anomaly_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What kinds of counterparties made up the net flow of each flagged bridge-day."""
+    legs = cut_lineage(_legs(spark, root))
+    daily = cut_lineage(flows.daily_flows(legs))
+    flagged = anomalies.anomalous_bridges(anomalies.anomaly_scores(daily))
+    return anomalies.anomaly_drivers(legs, daily, cut_lineage(flagged), tables.address_book(spark, root))
+
+
+def anomaly_money_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that the payouts of each flagged bridge-day reach within three transfers."""
+    cases = cut_lineage(anomalous_bridges(spark, root))
+    start, end = briefings.target_span(cases, 0)
+    until = end and end + dt.timedelta(days=7)
+    book = tables.address_book(spark, root)
+    legs = flows.legs_for_tokens(tables.transfers(spark, root), flows.stable_tokens(tables.catalog(spark, root)), book,
+                                 start=start, end=end, keep=("block_timestamp",))
+    moves = flows.stable_transfers(tables.transfers(spark, root), tables.catalog(spark, root), start=start, end=until)
+    return network.money_trail(cases, legs, moves, book)
+
+
+def address_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How much stablecoin money ends up passing through each address."""
+    return network.address_influence(stable_transfers(spark, root), tables.address_book(spark, root))
+
+
+def round_trip_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits whose wallet comes back through another chain within a week."""
+    return wallets.round_trip_volume(_detailed_legs(spark, root, "block_timestamp"), tables.address_book(spark, root))

@@ -152,7 +152,10 @@ EVIDENCE_COLUMNS = [
 
 STORED_TRANSFERS = T.StructType(list(TOKEN_TRANSFERS.fields) + [T.StructField("day", T.DateType())])
 
+QUARANTINE_KEY = ["day", "chain", "transaction_hash", "log_index", "reason"]
+
 QUARANTINE = T.StructType([
+    T.StructField("day", T.DateType()),
     T.StructField("chain", T.StringType()),
     T.StructField("transaction_hash", T.StringType()),
     T.StructField("log_index", T.LongType()),
@@ -178,3 +181,32 @@ REGISTRY_STATE = T.StructType([
 ])
 
 PUBLICATION = T.StructType(list(PROOF.fields) + [T.StructField("logIndex", T.LongType())])
+
+DEPOSIT_SPANS = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("span", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("deposits", T.LongType()),
+    T.StructField("amount_usd", MONEY),
+    T.StructField("bridges", T.ArrayType(T.StringType())),
+])
+
+BURST_ALERTS = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("deposits", T.LongType()),
+    T.StructField("amount_usd", MONEY),
+    T.StructField("bridges", T.ArrayType(T.StringType())),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
+BRIDGE_SKETCHES = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("chain", T.StringType()),
+    T.StructField("bridge", T.StringType()),
+    T.StructField("wallets", T.BinaryType()),
+    T.StructField("amounts", T.BinaryType()),
+])

@@ -112,20 +112,22 @@ def only_partitions(stored: DataFrame, values: DataFrame, columns: list[str]) ->
 
 
 def insert_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
-               schema: T.StructType) -> None:
-    """Insert-only merge: append the rows whose key is not stored yet."""
-    rows = rows.select(*schema.fieldNames())
-    stored = read_store(spark, path, schema)
-    fresh = rows.join(stored.select(*keys), keys, "left_anti")
-    if not path_exists(spark, path):
-        _write(fresh, path, None, None, "errorifexists")
-        return
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("errorifexists").parquet(staging)
-    try:
-        _write(spark.read.schema(schema).parquet(staging), path, None, None, "append")
-    finally:
-        remove_own_folder(spark, staging)
+               schema: T.StructType, partition_by: list[str] | None = None) -> None:
+    """Insert-only merge: append the rows whose key is not stored yet.
+
+    With ``partition_by``, columns of the key, only the partitions that ``rows`` touch are
+    read.  The rows are computed once.
+    """
+    with staged(spark, rows.select(*schema.fieldNames()), path) as batch:
+        stored = read_store(spark, path, schema)
+        if partition_by:
+            stored = only_partitions(stored, batch.select(*partition_by).distinct(), partition_by)
+        fresh = batch.join(stored.select(*keys), keys, "left_anti")
+        if not path_exists(spark, path):
+            _write(fresh, path, partition_by, None, "errorifexists")
+            return
+        with staged(spark, fresh, path) as new:
+            _write(new, path, partition_by, None, "append")
 
 
 @contextmanager

@@ -25,7 +25,7 @@ from bridgeflow import DEFAULT_ZONE
 from bridgeflow.functions.time import local_day
 from bridgeflow.operators import anomalies, book as book_ops, flows, quality
 from bridgeflow.operators.flows import TRANSFER_KEY
-from bridgeflow.schemas import ALERTS, FLOWS_DAILY, QUARANTINE, STORED_TRANSFERS, TOKEN_TRANSFERS
+from bridgeflow.schemas import ALERTS, FLOWS_DAILY, QUARANTINE, QUARANTINE_KEY, STORED_TRANSFERS, TOKEN_TRANSFERS
 from bridgeflow.sources import stores
 
 TRANSFER_COLUMNS = [f.name for f in TOKEN_TRANSFERS.fields]
@@ -106,15 +106,16 @@ def refresh_alerts(spark: SparkSession, store: str, touched_rows: list, days: in
     scores = anomalies.anomaly_scores(recent, days=days).where(F.col("day") >= F.lit(first))
     flagged = scores.where(F.col("is_anom_bridge")).select(*ALERT_KEY, "zscore_30d", "net_usd")
     stores.insert_new(spark, f"{store}/alerts", flagged.withColumn("sent_at", F.current_timestamp()),
-                      ALERT_KEY, ALERTS)
+                      ALERT_KEY, ALERTS, partition_by=["day"])
 
 
-def write_quarantine(spark: SparkSession, store: str, batch: DataFrame, catalog: DataFrame) -> None:
+def write_quarantine(spark: SparkSession, store: str, batch: DataFrame, catalog: DataFrame,
+                     zone: str = DEFAULT_ZONE) -> None:
     """Record the batch's failing keys (all checks but ``repeated``) with their reasons."""
-    failing = quality.transfer_quarantine(batch.select(*TRANSFER_COLUMNS).distinct(), catalog).where(
+    day = local_day(F.col("block_timestamp"), zone).alias("day")
+    failing = quality.transfer_quarantine(batch.select(*TRANSFER_COLUMNS).distinct(), catalog, day).where(
         F.col("reason") != "repeated")
-    stores.insert_new(spark, f"{store}/transfer_quarantine", failing,
-                      ["chain", "transaction_hash", "log_index", "reason"], QUARANTINE)
+    stores.insert_new(spark, f"{store}/transfer_quarantine", failing, QUARANTINE_KEY, QUARANTINE, partition_by=["day"])
 
 
 def run_flow_stream(spark: SparkSession, landing: str, catalog: DataFrame, book: DataFrame,
@@ -130,7 +131,7 @@ def run_flow_stream(spark: SparkSession, landing: str, catalog: DataFrame, book:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if quarantine:
-            write_quarantine(spark, store, batch, catalog)
+            write_quarantine(spark, store, batch, catalog, zone)
         touched = land_transfers(spark, batch, store, zone)
         if restate and touched:
             restate_days(spark, store, touched, catalog, book_rows, zone)

@@ -1,12 +1,13 @@
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from bridgeflow.operators import flows
+from bridgeflow.operators import anomalies, briefings, flows, quality
 from bridgeflow.plans import jobs
-from bridgeflow.schemas import BRIDGE_ADDRESS_BOOK, FLOW_KEYS, FLOWS_DAILY
+from bridgeflow.schemas import BRIDGE_ADDRESS_BOOK, FLOW_KEYS, FLOWS_DAILY, QUARANTINE
 from bridgeflow.sources import stores, tables
 
 D = decimal.Decimal
@@ -166,3 +167,59 @@ def test_half_a_range_publishes_yesterday_only(spark, data_root):
     half = jobs.attestation_job(spark, archive, start="2026-04-01", dry_run=True, now=now)
     want = jobs.attestation_job(spark, archive, day="2026-05-10", dry_run=True)
     assert sorted(half.collect()) == sorted(want.collect()) != []
+
+
+def _files(path) -> dict:
+    """Data files by day folder."""
+    return {d.name: sorted(f.name for f in d.iterdir()) for d in Path(path).iterdir() if d.is_dir()}
+
+
+def test_briefing_run_reads_and_writes_only_its_days(spark, scratch, data_root):
+    root, store = f"{data_root}/sf0.01", f"{scratch}/store"
+    everything = flows.daily_flows_from_tables(
+        tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root))
+    jobs.upsert_flows(spark, f"{store}/flows_daily", everything)
+    stored = stores.read_store(spark, f"{store}/flows_daily", FLOWS_DAILY)
+    request = "request_id long, received_at timestamp, day string, chain string, source string"
+
+    def run(day):
+        asked = spark.createDataFrame([(1, dt.datetime(2026, 6, 1), day, "base", "manual")], request)
+        needed = briefings.flows_for_targets(stored, briefings.briefing_targets(briefings.resolve_requests(asked)))
+        first = dt.date.fromisoformat(day) - dt.timedelta(days=30)
+        plan = needed._jdf.queryExecution().executedPlan().toString()
+        filters = plan[plan.index("PartitionFilters"):].splitlines()[0]
+        assert f">= {first}" in filters and f"<= {day}" in filters
+        return jobs.daily_briefing_job(spark, asked, stored, tables.model_responses(spark, root),
+                                       tables.briefing_archive(spark, root), store).collect()
+
+    assert [r.ok for r in run("2026-05-10")] == [True]
+    before = {t: _files(f"{store}/{t}") for t in ("briefings", "outbox")}
+    assert [r.ok for r in run("2026-05-11")] == [True]
+    for table, days in before.items():
+        after = _files(f"{store}/{table}")
+        assert all(after[d] == files for d, files in days.items() if d != "day=2026-05-11")
+
+
+def test_briefings_of_one_day_equal_those_of_all(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    everything = flows.daily_flows_from_tables(
+        tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root)).cache()
+    targets = everything.where("day = '2026-05-10'").select("day", "chain").distinct()
+
+    def texts(rows):
+        context = briefings.briefing_context(rows, anomalies.anomaly_scores(rows), targets)
+        return sorted(map(tuple, briefings.resolve_briefings(context).collect()))
+
+    assert texts(everything) == texts(briefings.flows_for_targets(everything, targets))
+
+
+def test_quarantine_is_kept_by_day(spark, scratch, data_root):
+    root = f"{data_root}/odd"
+    inputs = [f(spark, root) for f in (tables.transfers, tables.catalog, tables.address_book)]
+    for day in ("2026-04-10", "2026-04-11", "2026-04-10"):
+        jobs.daily_flow_etl(spark, *inputs, scratch, start=day, end=day)
+    kept = stores.read_store(spark, f"{scratch}/transfer_quarantine", QUARANTINE)
+    wanted = quality.transfer_quarantine(
+        flows.in_day_range(inputs[0], dt.date(2026, 4, 10), dt.date(2026, 4, 11)), inputs[1])
+    assert sorted(map(tuple, kept.drop("day").collect())) == sorted(map(tuple, wanted.collect()))
+    assert set(_files(f"{scratch}/transfer_quarantine")) == {"day=2026-04-10", "day=2026-04-11"}
