@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from bridgeflow.llm.memory import frees_memory
+
 CACHED_WORDS = 500_000
 CACHED_PAIRS = 400_000
 SLICE = 256
@@ -175,6 +177,7 @@ def encoded_documents(documents: DataFrame, vocabulary: str, id_column: str = "d
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @frees_memory
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Made anew in each task: workers live on, and later steps need their memory.
         encoder, tokens = WordEncoder(shared.value), TokenTexts(shared.value)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bridgeflow.llm.memory import frees_memory
 from bridgeflow.llm.tables import written
 from bridgeflow.llm.words import byte_table, shingles, words_of
 
@@ -61,6 +62,7 @@ def _known_shingles(spark: SparkSession, text: Column, known: dict[int, np.ndarr
     shared = spark.sparkContext.broadcast({size: np.packbits(table) for size, table in known.items()})
 
     @F.arrow_udf("array<long>")
+    @frees_memory
     def found_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from bridgeflow.llm.words import runs_of
 

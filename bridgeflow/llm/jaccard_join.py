@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.llm.components import components
+from bridgeflow.llm.memory import frees_memory
 from bridgeflow.llm.tables import written
 from bridgeflow.llm.words import byte_table, mix, shingles, words_of
 
@@ -104,6 +105,7 @@ def _sketches(text: Column, size: int, percent: int) -> Column:
 
 def _signatures(text: Column, size: int, percent: int) -> Column:
     @F.arrow_udf("array<long>")
+    @frees_memory
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bands, seen = Bands(percent), set()
         for texts in batches:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bridgeflow.llm.memory import frees_memory
 from bridgeflow.llm.tables import written
 from bridgeflow.session import new_run_dir, path_exists
 
@@ -59,6 +60,7 @@ def count_tokens(spark: SparkSession, text: Column, definition: str, drops_space
     shared = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("long")
+    @frees_memory
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = ChunkCounts(shared.value)
         for texts in batches:

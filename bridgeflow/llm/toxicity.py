@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bridgeflow.llm.memory import frees_memory
 from bridgeflow.llm.words import Words, byte_table, mix, words_of
 
 FEATURE_BITS = 20
@@ -75,6 +76,7 @@ def _ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.nda
     return found, w[found]
 
 
+@frees_memory
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, labels, rows = [], [], []
     for batch in batches:
@@ -122,6 +124,7 @@ def score(spark: SparkSession, text: Column, weights: Weights) -> Column:
     shared = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")
+    @frees_memory
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coordinates, values, intercept = shared.value
         table = np.zeros(1 << FEATURE_BITS, np.float32)
