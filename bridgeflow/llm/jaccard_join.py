@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.llm.components import components
-from bridgeflow.llm.memory import frees_memory
+from bridgeflow.llm.memory import each_batch, frees_memory
 from bridgeflow.llm.tables import written
 from bridgeflow.llm.words import byte_table, mix, shingles, words_of
 
@@ -93,6 +93,7 @@ def signatures(own: np.ndarray, bands: Bands) -> np.ndarray:
 
 def _sketches(text: Column, size: int, percent: int) -> Column:
     @F.arrow_udf("n_shingles long, digest binary, bitmap binary")
+    @each_batch
     def sketched(texts: pa.Array) -> pa.Array:
         found = [(len(s), _digest(s), _bitmap(s, percent)) for s in _sets(texts, size)]
         columns = zip(*found) if found else ((), (), ())
@@ -124,6 +125,7 @@ def _signatures(text: Column, size: int, percent: int) -> Column:
 
 def _set_column(text: Column, size: int) -> Column:
     @F.arrow_udf("array<long>")
+    @each_batch
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in _sets(texts, size)], pa.list_(pa.int64()))
 

@@ -26,3 +26,15 @@ def frees_memory(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], I
                 trim(0)
 
     return run
+
+
+def each_batch(convert: Callable[..., pa.Array]) -> Callable[[Iterator], Iterator]:
+    """``convert``, a function of one or more columns, over all batches of a task."""
+    if convert.__code__.co_argcount == 1:
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(convert, batches)
+    else:
+        def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for columns in batches:
+                yield convert(*columns)
+    return frees_memory(run)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bridgeflow.llm.memory import each_batch
 from bridgeflow.llm.tables import written
 from bridgeflow.llm.words import byte_table, windows, words_of
 
@@ -52,6 +53,7 @@ def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(T.StructType([T.StructField("n_words", T.LongType()), T.StructField("digest", T.BinaryType()),
                            T.StructField("seeds", T.ArrayType(T.LongType()))]))
+@each_batch
 def _sketch(texts: pa.Array) -> pa.Array:
     sizes, digests, seeds = [], [], []
     for w in words_of(texts, _TABLE):
@@ -65,6 +67,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
+@each_batch
 def _extended(texts: pa.Array, seeds: pa.Array) -> pa.Array:
     """Distinct hashes of the windows around the given seeds."""
     found, (values, cuts) = [], _values(seeds)
@@ -78,6 +81,7 @@ def _extended(texts: pa.Array, seeds: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())]))
+@each_batch
 def _cut(texts: pa.Array, shared: pa.Array, copied: pa.Array) -> pa.Array:
     """The texts without words in a shared window, or in one that the text itself repeats."""
     kept, sizes, removed, (values, cuts) = [], [], [], _values(shared)
