@@ -14,32 +14,35 @@ def _by_day(*keys: str):
     return Window.partitionBy(*keys).orderBy(F.unix_date("day"))
 
 
-def anomaly_scores(flows: DataFrame, days: int = 30, min_obs: int = 7,
-                   threshold: float = 3.0) -> DataFrame:
-    """Z-score of each bridge's daily net flow against its own prior ``days`` days.
+def net_baselines(flows: DataFrame, days: int = 30) -> DataFrame:
+    """Each bridge's daily net flow, and count, mean and deviation of its prior ``days`` days.
 
-    The baseline is the mean and sample standard deviation of the bridge's non-NULL
-    daily nets over days ``d-days .. d-1`` that have rows (a range frame on the
-    calendar day, so gaps are not filled with zeros).  The score is NULL with fewer
-    than ``min_obs`` such days, a zero deviation or a NULL net; the flag is
-    ``abs(z) >= threshold`` and false when the score is NULL.
+    Only days that have rows and a non-NULL net count (a range frame on the calendar day,
+    so gaps are not filled with zeros).
     """
     per_bridge = flows.groupBy("day", "chain", "bridge").agg(
         F.sum("net_amount_usd").cast("double").alias("net_usd")
     )
     prior = _by_day("chain", "bridge").rangeBetween(-days, -1)
-    n = F.count("net_usd").over(prior)
-    mean = F.avg("net_usd").over(prior)
-    sd = F.stddev_samp("net_usd").over(prior)
-    scored = per_bridge.select(
-        "day", "chain", "bridge", "net_usd",
-        n.alias("n_obs"), mean.alias("mean"), sd.alias("sd"),
+    return per_bridge.select(
+        "day", "chain", "bridge", "net_usd", F.count("net_usd").over(prior).alias("n_obs"),
+        F.avg("net_usd").over(prior).alias("mean"), F.stddev_samp("net_usd").over(prior).alias("sd"),
     )
+
+
+def anomaly_scores(flows: DataFrame, days: int = 30, min_obs: int = 7,
+                   threshold: float = 3.0) -> DataFrame:
+    """Z-score of each bridge's daily net flow against its own prior ``days`` days.
+
+    The baseline is that of :func:`net_baselines`.  The score is NULL with fewer
+    than ``min_obs`` such days, a zero deviation or a NULL net; the flag is
+    ``abs(z) >= threshold`` and false when the score is NULL.
+    """
     z = F.when(
         (F.col("n_obs") >= min_obs) & (F.col("sd") != 0) & F.col("net_usd").isNotNull(),
         (F.col("net_usd") - F.col("mean")) / F.col("sd"),
     )
-    return scored.select(
+    return net_baselines(flows, days).select(
         "day", "chain", "bridge", z.alias("zscore_30d"), "net_usd",
         F.coalesce(F.abs(z) >= F.lit(threshold), F.lit(False)).alias("is_anom_bridge"),
     )
@@ -148,3 +151,13 @@ def anomaly_drivers(legs: DataFrame, flows: DataFrame, flagged: DataFrame, book:
         *key, "driver", F.coalesce("legs", F.lit(0)).alias("legs"), F.coalesce("wallets", F.lit(0)).alias("wallets"),
         F.coalesce("net_usd", F.lit(0).cast(MONEY)).alias("net_usd"),
         (F.coalesce("usual", F.lit(0.0)) / F.col("n_days")).alias("usual_net_usd"))
+
+
+def main_drivers(drivers: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per flagged bridge-day, the driver that departs most from its usual net flow in the
+    direction of the anomaly; of equal ones, the first by name."""
+    key = ["day", "chain", "bridge"]
+    above = F.col("net_usd").cast("double") - F.col("usual_net_usd")
+    departs = F.when(F.col("zscore_30d") > 0, -above).otherwise(above)
+    return drivers.join(flagged.select(*key, "zscore_30d"), key).groupBy(*key).agg(
+        F.min(F.struct(departs.alias("departs"), "driver"))["driver"].alias("main_driver"))

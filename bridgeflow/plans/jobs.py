@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from bridgeflow import DEFAULT_CHAIN, DEFAULT_ZONE
 from bridgeflow.functions.time import local_day, to_date, yesterday_in_zone
-from bridgeflow.operators import anomalies, attest, book, briefings, flows, quality, registry, sketches
+from bridgeflow.operators import anomalies, attest, book, briefings, coverage, flows, network, quality, registry, sketches
 from bridgeflow.schemas import (
-    ADDRESS_BOOK_STORE, BRIDGE_SKETCHES, BRIEFING_STORE, FLOW_KEYS, FLOWS_DAILY, PROOF, QUARANTINE, QUARANTINE_KEY,
+    ADDRESS_BOOK_STORE, ANOMALY_CASES, BRIDGE_SKETCHES, BRIEFING_STORE, CASE_DRIVERS, CASE_KEY, CASE_TRAILS, FLOW_KEYS,
+    FLOWS_DAILY, MONEY, PROOF, QUARANTINE, QUARANTINE_KEY,
 )
 from bridgeflow.session import cut_lineage
 from bridgeflow.sources import proofs as proof_files
@@ -290,3 +291,50 @@ def end_to_end_backfill(spark: SparkSession, transfers: DataFrame, catalog: Data
         F.col("day").cast("date").alias("day"), "chain", "route", "fallback", "model", "evidence_rows",
         F.col("local_hash").alias("summary_hash"), F.col("status").alias("registry_status"), "chain_hash",
     )
+
+
+TRAIL_DAYS = 7
+
+
+def trail_of_cases(transfers: DataFrame, catalog: DataFrame, book_rows: DataFrame, cases: DataFrame) -> DataFrame:
+    """The money trail of each case (day, chain, bridge), reading only the days it can take."""
+    start, end = briefings.target_span(cases, 0)
+    legs = flows.legs_for_tokens(transfers, flows.stable_tokens(catalog), book_rows, start=start, end=end, keep=("block_timestamp",))
+    moves = flows.stable_transfers(transfers, catalog, start=start, end=end and end + dt.timedelta(days=TRAIL_DAYS))
+    return network.money_trail(cases, legs, moves, book_rows, days=TRAIL_DAYS)
+
+
+def anomaly_case_job(spark: SparkSession, transfers: DataFrame, catalog: DataFrame, book_rows: DataFrame,
+                     store: str) -> DataFrame:
+    """Open a case for each flagged bridge-day that has none yet in ``{store}/anomaly_cases``.
+
+    A case names the kind of counterparty that drove the anomaly, the payouts of that day which
+    no deposit covers, and how far the money went.  The details are kept in ``{store}/case_drivers``
+    and ``{store}/case_trails``.  They are stored before the cases, so a run that failed in between
+    can be repeated, and open cases are left as they are.  Returns all cases.
+    """
+    path = f"{store}/anomaly_cases"
+    legs = cut_lineage(flows.legs_for_tokens(transfers, flows.stable_tokens(catalog), book_rows, keep=("block_timestamp",)))
+    daily = cut_lineage(flows.daily_flows(legs))
+    flagged = anomalies.anomalous_bridges(anomalies.anomaly_scores(daily))
+    new = cut_lineage(flagged.join(stores.read_store(spark, path, ANOMALY_CASES).select(*CASE_KEY), CASE_KEY, "left_anti"))
+    if new.isEmpty():
+        return stores.read_store(spark, path, ANOMALY_CASES)
+    drivers = cut_lineage(anomalies.anomaly_drivers(legs, daily, new, book_rows))
+    trail = cut_lineage(trail_of_cases(transfers, catalog, book_rows, new))
+    for table, rows, schema in (("case_drivers", drivers, CASE_DRIVERS), ("case_trails", trail, CASE_TRAILS)):
+        stores.replace_groups(spark, f"{store}/{table}", rows, new, CASE_KEY, schema, partition_by=["day"])
+    usual = anomalies.net_baselines(daily).select(*CASE_KEY, F.col("mean").alias("usual_net_usd"))
+    uncovered = coverage.payout_coverage(legs).groupBy(*CASE_KEY).agg(F.sum("uncovered_usd").cast(MONEY).alias("uncovered_usd"))
+    owners = flows.book_triples(book_rows).select(F.col("bridge_address").alias("address"), F.col("bridge").alias("owner")).distinct()
+    reached = trail.groupBy(*CASE_KEY).agg(F.count("*").alias("addresses_reached"))
+    bridges = trail.where("is_bridge").join(owners, "address").groupBy(*CASE_KEY).agg(
+        F.sort_array(F.collect_set("owner")).alias("bridges_reached"))
+    cases = new
+    for part in (usual, anomalies.main_drivers(drivers, new), uncovered, reached, bridges):
+        cases = cases.join(part, CASE_KEY, "left")
+    cases = cases.withColumns({"uncovered_usd": F.coalesce("uncovered_usd", F.lit(0).cast(MONEY)),
+                               "addresses_reached": F.coalesce("addresses_reached", F.lit(0)),
+                               "bridges_reached": F.coalesce("bridges_reached", F.array().cast("array<string>"))})
+    stores.insert_new(spark, path, cases, CASE_KEY, ANOMALY_CASES, partition_by=["day"])
+    return stores.read_store(spark, path, ANOMALY_CASES)

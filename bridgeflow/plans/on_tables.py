@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bridgeflow import DEFAULT_ZONE
 from bridgeflow.functions.text import has_anomaly
 from bridgeflow.functions.time import local_day
-from bridgeflow.operators import anomalies, attest, briefings, contrast, flows, network, prices, quality, registry, sketches, wallets
+from bridgeflow.operators import anomalies, attest, briefings, contrast, coverage, flows, network, prices, quality, registry, sketches, wallets
 from bridgeflow.plans import jobs
 from bridgeflow.schemas import BRIEFING_STORE
 from bridgeflow.session import cut_lineage, new_run_dir
@@ -431,14 +431,20 @@ def anomaly_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_money_trail(spark: SparkSession, root: str) -> DataFrame:
     """Addresses that the payouts of each flagged bridge-day reach within three transfers."""
-    cases = cut_lineage(anomalous_bridges(spark, root))
-    start, end = briefings.target_span(cases, 0)
-    until = end and end + dt.timedelta(days=7)
-    book = tables.address_book(spark, root)
-    legs = flows.legs_for_tokens(tables.transfers(spark, root), flows.stable_tokens(tables.catalog(spark, root)), book,
-                                 start=start, end=end, keep=("block_timestamp",))
-    moves = flows.stable_transfers(tables.transfers(spark, root), tables.catalog(spark, root), start=start, end=until)
-    return network.money_trail(cases, legs, moves, book)
+    return jobs.trail_of_cases(tables.transfers(spark, root), tables.catalog(spark, root),
+                               tables.address_book(spark, root), cut_lineage(anomalous_bridges(spark, root)))
+
+
+def payout_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each day's payouts earlier deposits cover, and how long that money waited."""
+    return coverage.payout_coverage(_detailed_legs(spark, root, "block_timestamp"))
+
+
+def anomaly_case_job(spark: SparkSession, root: str) -> DataFrame:
+    """A case for each flagged bridge-day: what drove it, uncovered payouts and where money went."""
+    return jobs.anomaly_case_job(
+        spark, tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root),
+        new_run_dir(spark, "anomaly_cases"))
 
 
 def address_influence(spark: SparkSession, root: str) -> DataFrame:

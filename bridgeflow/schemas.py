@@ -210,3 +210,35 @@ BRIDGE_SKETCHES = T.StructType([
     T.StructField("wallets", T.BinaryType()),
     T.StructField("amounts", T.BinaryType()),
 ])
+
+CASE_KEY = ["day", "chain", "bridge"]
+
+_CASE = [T.StructField("day", T.DateType()), T.StructField("chain", T.StringType()), T.StructField("bridge", T.StringType())]
+
+ANOMALY_CASES = T.StructType([
+    *_CASE,
+    T.StructField("zscore_30d", T.DoubleType()),
+    T.StructField("net_usd", T.DoubleType()),
+    T.StructField("usual_net_usd", T.DoubleType()),
+    T.StructField("main_driver", T.StringType()),
+    T.StructField("uncovered_usd", MONEY),
+    T.StructField("addresses_reached", T.LongType()),
+    T.StructField("bridges_reached", T.ArrayType(T.StringType())),
+])
+
+CASE_DRIVERS = T.StructType([
+    *_CASE,
+    T.StructField("driver", T.StringType()),
+    T.StructField("legs", T.LongType()),
+    T.StructField("wallets", T.LongType()),
+    T.StructField("net_usd", MONEY),
+    T.StructField("usual_net_usd", T.DoubleType()),
+])
+
+CASE_TRAILS = T.StructType([
+    *_CASE,
+    T.StructField("address", T.StringType()),
+    T.StructField("transfers", T.IntegerType()),
+    T.StructField("reached_at", T.TimestampType()),
+    T.StructField("is_bridge", T.BooleanType()),
+])

@@ -83,11 +83,21 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
 def _upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], schema: T.StructType,
             partition_by: list[str] | None, cluster_by: list[str] | None) -> None:
     assert_unique_keys(updates, keys)
+    replace_groups(spark, path, updates, updates, keys, schema, partition_by, cluster_by)
+
+
+def replace_groups(spark: SparkSession, path: str, rows: DataFrame, groups: DataFrame, keys: list[str],
+                   schema: T.StructType, partition_by: list[str] | None = None,
+                   cluster_by: list[str] | None = None) -> None:
+    """Put ``rows`` in place of the stored rows whose ``keys`` are those of a row of ``groups``.
+
+    ``groups`` also has the ``partition_by`` columns, and only those partitions are read.
+    """
     stored = read_store(spark, path, schema)
     if partition_by:
-        stored = only_partitions(stored, updates.select(*partition_by).distinct(), partition_by)
-    kept = stored.join(updates.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updates)
+        stored = only_partitions(stored, groups.select(*partition_by).distinct(), partition_by)
+    kept = stored.join(groups.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(rows)
     if not path_exists(spark, path):
         _write(merged, path, partition_by, cluster_by, "errorifexists")
         return
