@@ -137,12 +137,15 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     copied = known.where("rows > 1").select("doc").distinct()
     standing = sketches.join(known.where("doc > first").select("doc"), "doc", "left_anti").dropDuplicates(["doc"])
     seeds = _held_twice(standing.select("doc", F.explode("seeds").alias("seed")), "seed")
-    texts = documents.select(F.col(id_column).alias("doc"), text.alias("text"))
-    windowed = texts.join(seeds, "doc").select("doc", F.explode(_extended(F.col("text"), F.col("seeds"))).alias("window"))
-    repeats = _held_twice(windowed.distinct(), "window").join(
+    # Both joins take the same rows by the same key, so that texts are shuffled once.
+    known = documents.where(F.col(id_column).isNotNull())
+    found = known.join(seeds.withColumnRenamed("doc", "_doc"), F.col(id_column) == F.col("_doc"))
+    windowed = found.select("_doc", F.explode(_extended(text, F.col("seeds"))).alias("window")).withColumnRenamed("_doc", "doc")
+    repeats = _held_twice(windowed.repartition("window").distinct(), "window").join(
         copied.withColumn("copied", F.lit(True)), "doc", "full").select(
         F.col("doc").alias("_doc"), F.col("windows").alias("_windows"), F.col("copied").alias("_copied"))
-    found = documents.join(repeats, documents[id_column] == F.col("_doc"), "left")
+    found = known.join(repeats, F.col(id_column) == F.col("_doc"), "left").unionByName(
+        documents.where(F.col(id_column).isNull()), allowMissingColumns=True)
     found = found.withColumn("_cut", _cut(text, F.col("_windows"), F.col("_copied")))
     return found.withColumns({text_column: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                               "n_removed": F.col("_cut.n_removed")}).drop("_doc", "_windows", "_copied", "_cut")
