@@ -5,13 +5,15 @@ are close points.  Points of one label are dealt into cells around pivots.  Two
 compared only if their pivots are no farther apart than both covering radii and the limit
 together.  A comparison builds a cover tree of each cell, whose nested levels have halving
 radii, and descends both trees at once: a pair of nodes too far apart for any link is left
-out, and one so close that all its points link is taken as a whole.  The result has every
-pair at or above the threshold and no other.
+out, and one so close that all its points link is taken as a whole.  Trees end at nodes of a
+few hundred points; those of two such nodes are compared by one matrix product.  The result
+has every pair at or above the threshold and no other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from bridgeflow.llm.tables import written
 THRESHOLD = 0.93
 #: Points that a task builds a tree of.
 BLOCK = 8_000
+#: Points that a node may hold without nodes below it.
+BUNCH = 256
+#: Points that are tried as centres at a time.
+CENTRES = 64
 #: Pivots over all labels; they are sent to every task.
 PIVOTS = 4_096
 #: Bounds are widened by this much against rounding; the threshold itself is tested exactly.
@@ -31,54 +37,65 @@ SLACK = 1e-6
 
 
 class Node:
-    """Points within ``radius`` of a centre, and the nodes of half the radius below."""
+    """Points within ``radius`` of a centre, and the nodes below, each of half the radius.
 
-    def __init__(self, points: np.ndarray, members: np.ndarray, limit: float):
-        self.members, self.centre = members, members[0]
-        away = _distances(points[members], points[self.centre][None])[:, 0]
-        self.radius, self.below = float(away.max()), []
-        rest = members
-        while self.radius > 1e-7 and len(rest):  # the first point left covers what is near it
-            near = _distances(points[rest], points[rest[0]][None])[:, 0] <= limit / 2
-            near[0] = True
-            self.below.append(Node(points, rest[near], limit / 2) if near.sum() > 1 else Leaf(rest[:1]))
-            rest = rest[~near]
-
-
-class Leaf:
-    radius, below = 0.0, ()
+    Points that would be alone in such a node share bunches, whose radius may be wider.
+    """
 
-    def __init__(self, members: np.ndarray):
-        self.members, self.centre = members, members[0]
+    def __init__(self, points: np.ndarray, members: np.ndarray, limit: float, split: bool = True):
+        self.members, self.centre, self.below = members, members[0], []
+        self.radius = float(_distances(points[members], points[self.centre][None]).max())
+        if not split or len(members) <= BUNCH or self.radius <= 1e-7:
+            return
+        rest, loose = members, []
+        while len(rest):  # the first points left cover what is near them, each what the last ones didn't
+            near = _distances(points[rest], points[rest[:CENTRES]]) <= limit / 2
+            free = np.ones(len(rest), bool)
+            for i in range(near.shape[1]):
+                if free[i]:
+                    near[i, i] = True
+                    own = rest[near[:, i] & free]
+                    free &= ~near[:, i]
+                    if len(own) > 1:
+                        self.below.append(Node(points, own, limit / 2))
+                    else:
+                        loose.append(own)
+            rest = rest[free]
+        loose = np.concatenate([members[:0], *loose])
+        self.below += [Node(points, loose[i : i + BUNCH], limit, False) for i in range(0, len(loose), BUNCH)]
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
-def linked_nodes(points: np.ndarray, a: Node, b: Node, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Groups of points that are all linked with each other across two trees."""
-    limit, found, open_pairs = math.sqrt(2 - 2 * threshold), [], [(a, b)]
+def linked_points(points: np.ndarray, a: Node, b: Node, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Points of two trees, or of one with itself, and a matrix of which are linked; None if all are.
+
+    Each link across two trees is in one matrix.  Points of one node are compared both ways.
+    """
+    limit, open_pairs = math.sqrt(2 - 2 * threshold), [(a, b)]
     while open_pairs:
         a, b = open_pairs.pop()
+        if not (a.below or b.below):
+            for at in range(0, len(a.members), BUNCH):
+                part = a.members[at : at + BUNCH]
+                linked = points[part] @ points[b.members].T >= threshold
+                if a is b:
+                    linked[np.arange(len(part)), at + np.arange(len(part))] = False
+                if linked.any():
+                    yield part, b.members, linked
+            continue
         left, right = a.below or [a], b.below or [b]
-        for at in range(0, len(left), 512):
-            part = left[at : at + 512]
-            cosines = points[[x.centre for x in part]] @ points[[x.centre for x in right]].T
-            apart = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-            reach = np.add.outer([x.radius for x in part], [x.radius for x in right])
-            for i, j in zip(*np.nonzero(apart - reach <= limit + SLACK)):
-                x, y = part[i], right[j]
-                if a is b and at + i > j:
-                    continue
-                if reach[i, j] == 0 or not (x.below or y.below):
-                    if cosines[i, j] >= threshold:
-                        found.append((x.members, y.members))
-                elif apart[i, j] + reach[i, j] <= limit - SLACK:
-                    found.append((x.members, y.members))
-                else:
-                    open_pairs.append((x, y))
-    return found
+        apart = _distances(points[[x.centre for x in left]], points[[x.centre for x in right]])
+        reach = np.add.outer([x.radius for x in left], [x.radius for x in right])
+        for i, j in zip(*np.nonzero(apart - reach <= limit + SLACK)):
+            if a is b and i > j:
+                continue
+            if apart[i, j] + reach[i, j] <= limit - SLACK:
+                yield left[i].members, right[j].members, None
+            else:
+                open_pairs.append((left[i], right[j]))
 
 
 def _compare(threshold: float):
@@ -91,22 +108,28 @@ def _compare(threshold: float):
         b = Node(points, second, 2.0) if len(second) else a
         count, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
-        def top(i):
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for x, y in linked_nodes(points, a, b, threshold):
-            if x is not y:
-                count[x] += weights[y].sum()
-                count[y] += weights[x].sum()
-            elif len(x) > 1:
-                count[x] += weights[x].sum() - weights[x]
-            tops = np.unique([top(i) for i in np.concatenate([x, y])])
-            root[tops] = tops[np.argmin(ids[tops])]
+        def tops(at: np.ndarray) -> np.ndarray:
+            while (root[at] != at).any():
+                at = root[at]
+            return at
+
+        def join(at: np.ndarray) -> None:
+            found = np.unique(tops(at))
+            root[found] = found[np.argmin(ids[found])]
+
+        for x, y, linked in linked_points(points, a, b, threshold):
+            within = b is a and np.isin(x[0], y)  # nodes of one tree share all points or none
+            if linked is None:
+                count[x] += weights[y].sum() - (weights[x] if within else 0)
+                count[y] += 0 if within else weights[x].sum()
+                join(np.concatenate([x, y]))
+                continue
+            count[x] += linked @ weights[y]
+            count[y] += 0 if within else weights[x] @ linked
+            for i in np.flatnonzero(linked.any(axis=1)):
+                join(np.append(y[linked[i]], x[i]))
         kept = np.flatnonzero((count > 0) | (root != np.arange(len(ids))))
-        return pa.table({"vec": ids[kept], "links": count[kept], "root": ids[[top(i) for i in kept]]},
+        return pa.table({"vec": ids[kept], "links": count[kept], "root": ids[tops(kept)]},
                         schema=pa.schema([("vec", pa.int64()), ("links", pa.int64()), ("root", pa.int64())]))
 
     return links
