@@ -117,3 +117,31 @@ def test_near_vectors(spark, monkeypatch, block):
     assert {x["vec_id"]: (x["n_links"], x["component_id"], x["kept"]) for x in found} == {
         i: (n[i], want[i], want[i] == i) for i in want}
     assert cover_tree.near_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("bunch", [1, 5, 256])
+def test_trees_find_each_link_once(monkeypatch, bunch):
+    """Tight, loose and equal points, in one tree and across two."""
+    monkeypatch.setattr(cover_tree, "BUNCH", bunch)
+    monkeypatch.setattr(cover_tree, "CENTRES", 3)
+    r = np.random.default_rng(4)
+    centres = r.normal(size=(6, 5))
+    points = np.concatenate([np.repeat(centres[:1], 40, 0), *(c + r.normal(size=(60, 5)) * s for c, s in zip(centres, (0, .01, .1, .3, 1, 3)))])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    sides = r.permutation(len(points))
+    near = points @ points.T >= 0.93
+    np.fill_diagonal(near, False)
+    for first, second in ((sides, None), (sides[:150], sides[150:])):
+        a = cover_tree.Node(points, first, 2.0)
+        b = a if second is None else cover_tree.Node(points, second, 2.0)
+        found = np.zeros(near.shape, int)
+        for x, y, linked in cover_tree.linked_points(points, a, b, 0.93):
+            if linked is None:
+                linked = ~np.equal.outer(x, y)
+            found[np.ix_(x, y)] += linked
+            if second is not None or x[0] not in y:
+                found[np.ix_(y, x)] += linked.T
+        want = near.copy()
+        if second is not None:
+            want[np.ix_(first, first)] = want[np.ix_(second, second)] = False
+        assert (found == want).all()
