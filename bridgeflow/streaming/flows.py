@@ -120,12 +120,13 @@ def write_quarantine(spark: SparkSession, store: str, batch: DataFrame, catalog:
 
 def run_flow_stream(spark: SparkSession, landing: str, catalog: DataFrame, book: DataFrame,
                     store: str, checkpoint: str, zone: str = DEFAULT_ZONE,
-                    files_per_batch: int | None = 1, alerts: bool = False,
+                    files_per_batch: int | None = None, alerts: bool = False,
                     quarantine: bool = False, restate: bool = True) -> None:
     """Process every file now in ``landing`` (``availableNow``) and stop.
 
     Run it again, with the same ``checkpoint``, to pick up files that arrived since, or
-    to resume after a stop.
+    to resume after a stop.  All waiting files are one micro-batch unless ``files_per_batch``
+    says otherwise: each batch restates whole days, so many small ones repeat that work.
     """
     book_rows = book_ops.first_registrations(book).select("chain", "bridge", "bridge_address")
 

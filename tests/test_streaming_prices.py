@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,20 @@ def test_approx_wallets_within_bounds(spark, data_root):
     errs = [abs(r.unique_wallets_approx - r.unique_wallets) for r in pairs]
     assert all(e <= 0.15 * r.unique_wallets + 1 for e, r in zip(errs, pairs))
     assert sum(e <= 0.05 * r.unique_wallets + 1 for e, r in zip(errs, pairs)) >= 0.95 * len(pairs)
+
+
+def _batches(checkpoint: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
+
+
+def test_waiting_transfer_files_are_one_batch(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    t, c, b = tables.transfers(spark, root), tables.catalog(spark, root), tables.address_book(spark, root)
+    t.repartition(3).write.parquet(f"{scratch}/landing")
+    found = []
+    for name, options in (("whole", {}), ("single", {"files_per_batch": 1})):
+        flow_stream.run_flow_stream(spark, f"{scratch}/landing", c, b, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint",
+                                    restate=False, **options)
+        found.append(sorted(map(tuple, flow_stream.ingested_transfers(spark, f"{scratch}/{name}").collect())))
+    assert (_batches(f"{scratch}/whole-checkpoint"), _batches(f"{scratch}/single-checkpoint")) == (1, 3)
+    assert found[0] == found[1] == sorted(map(tuple, quality.transfer_dedup(t).collect()))
