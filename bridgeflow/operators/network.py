@@ -60,29 +60,42 @@ def address_influence(transfers: DataFrame, book: DataFrame, damping: float = 0.
 
     From an address, money moves on with probability ``damping``, in proportion to what the
     address sent to others; otherwise, and where nothing was sent, it starts anew at any address.
-    Scores are passed along the links again and again until no score changes by more than
-    ``tolerance`` of itself in the steps to come, by the last step's change.
+    Starting anew favours no address, so only the scores' ratios are sought: each address has 1
+    plus what its senders pass on.  That is worked out for addresses that send, known by numbers,
+    again and again until no score changes by more than ``tolerance`` of itself in the steps to
+    come, by the last step's change; then once for all addresses.
     """
     pairs = transfers.where("amount > 0 AND from_address <> to_address").groupBy(
         F.col("from_address").alias("source"), F.col("to_address").alias("address")).agg(F.sum("amount").cast(MONEY).alias("usd"))
     pairs = cut_lineage(pairs)
     sent = pairs.groupBy(F.col("source").alias("address")).agg(F.sum("usd").cast(MONEY).alias("sent_usd"))
     received = pairs.groupBy("address").agg(F.sum("usd").cast(MONEY).alias("received_usd"))
-    nodes = cut_lineage(sent.join(received, "address", "full").fillna(0, ["sent_usd", "received_usd"]))
-    links = cut_lineage(pairs.join(nodes.select(F.col("address").alias("source"), "sent_usd"), "source").select(
-        "source", "address", (F.col("usd").cast("double") / F.col("sent_usd").cast("double")).alias("share")))
-    n = nodes.count()
-    scores = nodes.select("address", (F.col("sent_usd") > 0).alias("sends"), F.lit(1 / max(n, 1)).alias("score"))
-    for _ in range(max_steps):
-        resting = scores.where("NOT sends").agg(F.sum("score")).first()[0] or 0.0
-        given = links.join(scores.select(F.col("address").alias("source"), "score"), "source").groupBy("address").agg(
+    nodes = cut_lineage(sent.join(received, "address", "full").fillna(0, ["sent_usd", "received_usd"])
+                        .withColumn("id", F.monotonically_increasing_id()))
+    sources = nodes.select(F.col("address").alias("source"), F.col("id").alias("from"), "sent_usd")
+    targets = nodes.select("address", F.col("id").alias("to"), (F.col("sent_usd") > 0).alias("sends"))
+    shares = pairs.join(sources, "source").select(
+        "from", "address", (F.col("usd").cast("double") / F.col("sent_usd").cast("double")).alias("share"))
+    # Laid out by sender once, so that the steps move scores only.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = cut_lineage(shares.join(targets, "address").select("from", "to", "sends", "share").repartition(parts, "from"))
+    senders = nodes.where("sent_usd > 0").select("id")
+
+    def passed_on(links: DataFrame, scores: DataFrame, to: DataFrame) -> DataFrame:
+        given = links.join(scores.select(F.col("id").alias("from"), "score"), "from").groupBy(F.col("to").alias("id")).agg(
             F.sum(F.col("score") * F.col("share")).alias("given"))
-        base = (1 - damping + damping * resting) / max(n, 1)
-        new = scores.withColumnRenamed("score", "old").join(given, "address", "left").select(
-            "address", "sends", "old", (F.lit(base) + damping * F.coalesce("given", F.lit(0.0))).alias("score"))
-        new = cut_lineage(new)
+        return to.join(given, "id", "left").withColumn("score", 1 + damping * F.coalesce("given", F.lit(0.0))).drop("given")
+
+    # The first guess has the right sum, which would otherwise take most steps to build up.
+    kept = links.where("sends").agg(F.sum("share")).first()[0] or 0.0
+    scores = senders.withColumn("score", F.lit(1 / (1 - damping * kept / max(senders.count(), 1))))
+    for _ in range(max_steps):
+        new = cut_lineage(passed_on(links.where("sends"), scores, scores.withColumnRenamed("score", "old")))
         change = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] or 0.0
         scores = new.drop("old")
         if change * damping / (1 - damping) <= tolerance:
             break
-    return _marked(nodes.join(scores, "address"), book).select("address", "score", "received_usd", "sent_usd", "is_bridge")
+    ratios = cut_lineage(passed_on(links, scores, nodes))
+    total = ratios.agg(F.sum("score")).first()[0] or 1.0
+    return _marked(ratios.withColumn("score", F.col("score") / total), book).select(
+        "address", "score", "received_usd", "sent_usd", "is_bridge")

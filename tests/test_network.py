@@ -7,7 +7,9 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from bridgeflow.operators import network
 from bridgeflow.plans import on_tables
+from bridgeflow.session import cut_lineage
 from bridgeflow.sources import tables
 
 DAY = dt.timedelta(days=1)
@@ -177,3 +179,11 @@ def test_influence_solves_its_equation(spark, data_root, root):
         i = names[r.address]
         assert r.score == pytest.approx(score[i], rel=0.01)
         assert (float(r.sent_usd), float(r.received_usd)) == pytest.approx((sent[i], received[i]), rel=1e-9)
+
+
+def test_influence_steps_move_numbers_only(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(network, "cut_lineage", lambda df: written.append(dict(df.dtypes)) or cut_lineage(df))
+    on_tables.address_influence(spark, f"{data_root}/sf0.001")
+    steps = [types for types in written if "old" in types]
+    assert steps and all("string" not in types.values() for types in steps)
