@@ -55,19 +55,13 @@ def land_transfers(spark: SparkSession, batch: DataFrame, store: str, zone: str
         if not touched_rows:
             return []
         stored = stores.read_store(spark, path, STORED_TRANSFERS)
-        known = stores.only_partitions(stored, _partitions(spark, touched_rows), ["chain", "day"]).select(
-            *TRANSFER_KEY)
+        known = stores.listed_partitions(stored, touched_rows, ["chain", "day"]).select(*TRANSFER_KEY)
         new_rows = fresh.join(known, TRANSFER_KEY, "left_anti").dropDuplicates(TRANSFER_KEY)
         (new_rows.hint("rebalance", "chain", "day").write.mode("append")
          .partitionBy("chain", "day").parquet(path))
     return touched_rows
 
 
-def _partitions(spark: SparkSession, touched_rows: list) -> DataFrame:
-    """The touched (chain, day) list as a DataFrame."""
-    return spark.createDataFrame(touched_rows, "chain string, day date")
-
-
 def stored_transfers(spark: SparkSession, store: str) -> DataFrame:
     return stores.read_store(spark, f"{store}/transfers", STORED_TRANSFERS)
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import decimal
+import itertools
 from pathlib import Path
 
 import pytest
@@ -223,3 +224,14 @@ def test_quarantine_is_kept_by_day(spark, scratch, data_root):
         flows.in_day_range(inputs[0], dt.date(2026, 4, 10), dt.date(2026, 4, 11)), inputs[1])
     assert sorted(map(tuple, kept.drop("day").collect())) == sorted(map(tuple, wanted.collect()))
     assert set(_files(f"{scratch}/transfer_quarantine")) == {"day=2026-04-10", "day=2026-04-11"}
+
+
+def test_listed_partitions_are_filtered_by_literals(spark, scratch):
+    rows = [(c, d, n) for n, (c, d) in enumerate(itertools.product(("a", "b", None), (dt.date(2026, 3, 1), dt.date(2026, 3, 2), None)))]
+    spark.createDataFrame(rows, "chain string, day date, n int").write.partitionBy("chain", "day").parquet(f"{scratch}/t")
+    stored = spark.read.schema("chain string, day date, n int").parquet(f"{scratch}/t")
+    for columns, listed in ((["chain", "day"], [rows[0][:2], rows[5][:2], rows[7][:2]]), (["day"], [(rows[1][1],), (None,)]), (["day"], [])):
+        found = stores.listed_partitions(stored, listed, columns)
+        want = {n for c, d, n in rows if ((c, d) if len(columns) == 2 else (d,)) in listed}
+        assert {r.n for r in found.collect()} == want
+        assert "Join" not in found._jdf.queryExecution().toString()
