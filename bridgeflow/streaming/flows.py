@@ -74,9 +74,8 @@ def restate_days(spark: SparkSession, store: str, touched_rows: list, catalog: D
     replace the day's partition directly (dynamic partition overwrite); other days are
     not rewritten.
     """
-    days = sorted({r.day for r in touched_rows})
-    day_list = spark.createDataFrame([(d,) for d in days], "day date")
-    rows = stores.only_partitions(stored_transfers(spark, store), day_list, ["day"]).drop("day")
+    days = [(r.day,) for r in touched_rows]
+    rows = stores.listed_partitions(stored_transfers(spark, store), days, ["day"]).drop("day")
     day_flows = flows.daily_flows_from_tables(rows, catalog, book, zone).select(*FLOWS_DAILY.fieldNames())
     (day_flows.hint("rebalance", "day").sortWithinPartitions("day", "chain", "bridge", "token_symbol")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
