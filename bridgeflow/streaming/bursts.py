@@ -18,20 +18,20 @@ from bridgeflow.sources import stores
 from bridgeflow.streaming.flows import land_transfers, read_transfer_stream, stored_transfers
 
 
-def restate_spans(spark: SparkSession, store: str, days: DataFrame, catalog: DataFrame, book: DataFrame,
+def restate_spans(spark: SparkSession, store: str, days: list, catalog: DataFrame, book: DataFrame,
                   zone: str = DEFAULT_ZONE) -> None:
-    """Replace the stored deposit spans of ``days`` (day) by those of their stored transfers."""
-    rows = stores.only_partitions(stored_transfers(spark, store), days, ["day"]).drop("day")
+    """Replace the stored deposit spans of ``days``, a list of (day,), by those of their stored transfers."""
+    rows = stores.listed_partitions(stored_transfers(spark, store), days, ["day"]).drop("day")
     legs = flows.legs_for_tokens(rows, flows.stable_tokens(catalog), book, zone, keep=("block_timestamp",))
     (bursts.deposit_spans(legs).select(*DEPOSIT_SPANS.fieldNames()).hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{store}/deposit_spans"))
 
 
-def send_alerts(spark: SparkSession, store: str, days: DataFrame, book: DataFrame) -> None:
+def send_alerts(spark: SparkSession, store: str, days: list, book: DataFrame) -> None:
     """Add an alert for each burst of the addresses with deposits on ``days``, unless one of
     its deposits lies in a burst that had an alert before."""
     spans = stores.read_store(spark, f"{store}/deposit_spans", DEPOSIT_SPANS)
-    touched = stores.only_partitions(spans, days, ["day"]).select("address").distinct()
+    touched = stores.listed_partitions(spans, days, ["day"]).select("address").distinct()
     found = bursts.deposit_bursts(spans.join(touched, "address", "left_semi"), book)
     path = f"{store}/burst_alerts"
     sent = stores.read_store(spark, path, BURST_ALERTS).select(
@@ -43,14 +43,14 @@ def send_alerts(spark: SparkSession, store: str, days: DataFrame, book: DataFram
 
 
 def run_burst_stream(spark: SparkSession, landing: str, catalog: DataFrame, book: DataFrame, store: str,
-                     checkpoint: str, zone: str = DEFAULT_ZONE, files_per_batch: int | None = 1) -> None:
+                     checkpoint: str, zone: str = DEFAULT_ZONE, files_per_batch: int | None = None) -> None:
     """Process every transfer file now in ``landing`` and stop; run it again, with the same
-    ``checkpoint``, for files that arrived since or after a stop."""
+    ``checkpoint``, for files that arrived since or after a stop.  All waiting files are one
+    micro-batch unless ``files_per_batch`` says otherwise."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = {r.day for r in land_transfers(spark, batch, store, zone)}
+        days = sorted({(r.day,) for r in land_transfers(spark, batch, store, zone)})
         # A batch that stopped after landing its rows has none left to land, but touches the same days.
-        if touched:
-            days = spark.createDataFrame([(d,) for d in sorted(touched)], "day date")
+        if days:
             restate_spans(spark, store, days, catalog, book, zone)
             send_alerts(spark, store, days, book)
 

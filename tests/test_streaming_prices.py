@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bridgeflow.operators import flows, prices, quality
 from bridgeflow.schemas import HOURLY_PRICES, TOKEN_TRANSFERS
 from bridgeflow.sources import tables
+from bridgeflow.streaming import bursts as burst_stream
 from bridgeflow.streaming import flows as flow_stream
 
 UTC = dt.timezone.utc
@@ -79,3 +80,11 @@ def test_waiting_transfer_files_are_one_batch(spark, data_root, scratch):
         found.append(sorted(map(tuple, flow_stream.ingested_transfers(spark, f"{scratch}/{name}").collect())))
     assert (_batches(f"{scratch}/whole-checkpoint"), _batches(f"{scratch}/single-checkpoint")) == (1, 3)
     assert found[0] == found[1] == sorted(map(tuple, quality.transfer_dedup(t).collect()))
+
+
+def test_waiting_deposit_files_are_one_batch(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    c, b = tables.catalog(spark, root), tables.address_book(spark, root)
+    tables.transfers(spark, root).repartition(3).write.parquet(f"{scratch}/transfers")
+    burst_stream.run_burst_stream(spark, f"{scratch}/transfers", c, b, f"{scratch}/bursts", f"{scratch}/bursts-checkpoint")
+    assert _batches(f"{scratch}/bursts-checkpoint") == 1
