@@ -38,8 +38,11 @@ def apply_log_batch(spark: SparkSession, batch: DataFrame, store: str,
 
 
 def run_registry_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                        contract: str = registry.REGISTRY_CONTRACT, files_per_batch: int | None = 1) -> None:
-    """Process every log file now in ``landing`` and stop; re-run to resume."""
+                        contract: str = registry.REGISTRY_CONTRACT, files_per_batch: int | None = None) -> None:
+    """Process every log file now in ``landing`` and stop; re-run to resume.
+
+    All waiting files are one micro-batch unless ``files_per_batch`` says otherwise.
+    """
     query = (read_log_stream(spark, landing, files_per_batch).writeStream
              .foreachBatch(lambda batch, _: apply_log_batch(spark, batch, store, contract))
              .option("checkpointLocation", checkpoint)

@@ -3,11 +3,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from bridgeflow.operators import flows, prices, quality
+from bridgeflow.operators import flows, prices, quality, registry
 from bridgeflow.schemas import HOURLY_PRICES, TOKEN_TRANSFERS
 from bridgeflow.sources import tables
 from bridgeflow.streaming import bursts as burst_stream
 from bridgeflow.streaming import flows as flow_stream
+from bridgeflow.streaming import registry as registry_stream
 
 UTC = dt.timezone.utc
 
@@ -88,3 +89,12 @@ def test_waiting_deposit_files_are_one_batch(spark, data_root, scratch):
     tables.transfers(spark, root).repartition(3).write.parquet(f"{scratch}/transfers")
     burst_stream.run_burst_stream(spark, f"{scratch}/transfers", c, b, f"{scratch}/bursts", f"{scratch}/bursts-checkpoint")
     assert _batches(f"{scratch}/bursts-checkpoint") == 1
+
+
+def test_waiting_log_files_are_one_batch(spark, data_root, scratch):
+    logs = tables.registry_logs(spark, f"{data_root}/sf0.001")
+    logs.repartition(3).write.parquet(f"{scratch}/logs")
+    registry_stream.run_registry_stream(spark, f"{scratch}/logs", f"{scratch}/state", f"{scratch}/state-checkpoint")
+    assert _batches(f"{scratch}/state-checkpoint") == 1
+    want = registry.registry_state(registry.registry_publications(logs))
+    assert sorted(map(tuple, registry_stream.current_state(spark, f"{scratch}/state").collect())) == sorted(map(tuple, want.collect()))
