@@ -54,7 +54,9 @@ class WordEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
-        spec, self.library = json.loads(definition), Tokenizer.from_str(definition)
+        spec, library = json.loads(definition), Tokenizer.from_str(definition)
+        # Only these two are kept, not the library's own copy of the vocabulary.
+        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         model, mark = spec["model"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(not t["special"] or t["normalized"] for t in spec["added_tokens"]) or not mark:
@@ -106,11 +108,12 @@ class WordEncoder(dict):
             start = end - sizes[i]
             if start:
                 before = last[start]
-                fits = pairs.get((before, i))
+                pair = before << 32 | i  # one number takes half of a tuple's memory
+                fits = pairs.get(pair)
                 if fits is None:
                     if len(pairs) >= CACHED_PAIRS:
                         pairs.clear()
-                    fits = pairs[before, i] = self.compatible(before, i)
+                    fits = pairs[pair] = self.compatible(before, i)
                 if not fits:
                     continue
             last[end] = i
@@ -134,7 +137,7 @@ class WordEncoder(dict):
             if part in self.special:
                 ids.append(self.special[part])
             else:
-                words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                words = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
                 ids += [i for word, _ in words for i in self.encode_word(word)]
         return _packed(ids)
 

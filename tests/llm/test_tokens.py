@@ -39,6 +39,13 @@ def test_single_characters_encode_like_the_library(vocabulary):
         assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == want.ids, text
 
 
+def test_encoder_keeps_no_second_vocabulary(vocabulary):
+    own = bpe.WordEncoder(vocabulary)
+    own.encode("qzxkvwj made-up".encode())
+    assert not any(isinstance(part, Tokenizer) for part in vars(own).values())
+    assert own.pairs and all(isinstance(pair, int) for pair in own.pairs)
+
+
 def test_counts_come_from_the_cache(spark, documents, no_documents, vocabulary, expected, scratch):
     cache = f"{scratch}/counts"
     for repeat in range(2):
