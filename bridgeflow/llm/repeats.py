@@ -68,10 +68,10 @@ def _sketch(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 @each_batch
-def _extended(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-    """Distinct hashes of the windows around the given seeds."""
+def _extended(rows: pa.StructArray, seeds: pa.Array) -> pa.Array:
+    """Distinct hashes of the windows around the given seeds; texts are the rows' first field."""
     found, (values, cuts) = [], _values(seeds)
-    for w in words_of(texts, _TABLE):
+    for w in words_of(rows.field(0), _TABLE):
         for i, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:]), w.first):
             own, wanted = w.hashes[a:b], values[cuts[i] : cuts[i + 1]].view(np.uint64)
             held = np.isin(window_seeds(own), wanted)
@@ -82,9 +82,9 @@ def _extended(texts: pa.Array, seeds: pa.Array) -> pa.Array:
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())]))
 @each_batch
-def _cut(texts: pa.Array, shared: pa.Array, copied: pa.Array) -> pa.Array:
+def _cut(rows: pa.StructArray, shared: pa.Array, copied: pa.Array) -> pa.Array:
     """The texts without words in a shared window, or in one that the text itself repeats."""
-    kept, sizes, removed, (values, cuts) = [], [], [], _values(shared)
+    texts, kept, sizes, removed, (values, cuts) = rows.field(0), [], [], [], _values(shared)
     whole = copied.fill_null(False).to_pylist()
     for w in words_of(texts, _TABLE):
         for i, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:]), w.first):
@@ -137,16 +137,18 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     copied = known.where("rows > 1").select("doc").distinct()
     standing = sketches.join(known.where("doc > first").select("doc"), "doc", "left_anti").dropDuplicates(["doc"])
     seeds = _held_twice(standing.select("doc", F.explode("seeds").alias("seed")), "seed")
-    # Both joins take the same rows by the same key, so that texts are shuffled once.
+    # Both joins take the same rows by the same key, so that texts are shuffled once.  Whole rows
+    # are passed on for this: each join would else leave out other columns than the other one.
+    row = F.struct(text, *(F.col(f"`{c}`") for c in documents.columns if c != text_column))
     known = documents.where(F.col(id_column).isNotNull())
     found = known.join(seeds.withColumnRenamed("doc", "_doc"), F.col(id_column) == F.col("_doc"))
-    windowed = found.select("_doc", F.explode(_extended(text, F.col("seeds"))).alias("window")).withColumnRenamed("_doc", "doc")
+    windowed = found.select("_doc", F.explode(_extended(row, F.col("seeds"))).alias("window")).withColumnRenamed("_doc", "doc")
     repeats = _held_twice(windowed.repartition("window").distinct(), "window").join(
         copied.withColumn("copied", F.lit(True)), "doc", "full").select(
         F.col("doc").alias("_doc"), F.col("windows").alias("_windows"), F.col("copied").alias("_copied"))
     found = known.join(repeats, F.col(id_column) == F.col("_doc"), "left").unionByName(
         documents.where(F.col(id_column).isNull()), allowMissingColumns=True)
-    found = found.withColumn("_cut", _cut(text, F.col("_windows"), F.col("_copied")))
+    found = found.withColumn("_cut", _cut(row, F.col("_windows"), F.col("_copied")))
     return found.withColumns({text_column: F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                               "n_removed": F.col("_cut.n_removed")}).drop("_doc", "_windows", "_copied", "_cut")
 

@@ -65,6 +65,19 @@ def test_repeats_are_cut(documents, no_documents):
     assert repeats.without_repeats(no_documents).count() == 0
 
 
+def test_texts_with_further_columns_are_shuffled_once(spark, documents):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # joins as large tables have them
+    try:
+        cut = repeats.without_repeats(documents).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+        assert len(cut.collect()) == documents.count()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[[^]]*\btext#", plan)
+
+
 def test_benchmark_items_are_found(spark, documents, no_documents):
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
     source = words(texts[11])
